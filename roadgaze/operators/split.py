@@ -43,17 +43,24 @@ def split_cutoffs(df: DataFrame, group: str, order: str, partitions: int | None
     )
 
 
-def with_split(df: DataFrame, group: str, order: str, partitions: int | None = None) -> DataFrame:
-    """Add a ``split`` column to the full rows of ``df`` without moving them through a sort.
+def apply_cutoffs(df: DataFrame, cutoffs: DataFrame, group: str, order: str) -> DataFrame:
+    """Add ``split`` to ``df`` from cut-offs made by ``split_cutoffs`` (possibly of a larger table).
 
-    Only the cut-off keys (one per group) travel: they are broadcast when their count is
-    small, else joined by group, where adaptive execution splits skewed groups.
+    ``df`` may be a stream; the cut-offs are a static table. They are broadcast when their
+    count is small, else joined by group, where adaptive execution splits skewed groups.
     """
-    cut = split_cutoffs(df, group, order, partitions)
-    side = F.broadcast(cut) if cut.count() <= BROADCAST_MAX_ROWS else cut
+    side = F.broadcast(cutoffs) if cutoffs.count() <= BROADCAST_MAX_ROWS else cutoffs
     joined = df.join(side, df[group].eqNullSafe(side["_cut_group"]), "left")
     return joined.withColumn(
         "split",
         F.when(F.col("_cutoff").isNotNull() & (F.col(order) <= F.col("_cutoff")), "train")
         .otherwise("test"),
     ).drop("_cut_group", "_cutoff")
+
+
+def with_split(df: DataFrame, group: str, order: str, partitions: int | None = None) -> DataFrame:
+    """Add a ``split`` column to the full rows of ``df`` without moving them through a sort.
+
+    Only the cut-off keys (one per group) travel to the full rows.
+    """
+    return apply_cutoffs(df, split_cutoffs(df, group, order, partitions), group, order)

@@ -24,6 +24,8 @@ from roadgaze.functions.records import (
 )
 from roadgaze.operators.ranking import group_positions
 from roadgaze.operators.split import split_labels, train_count, with_split
+from roadgaze.session import new_run_dir
+from roadgaze.sources.sinks import write_table, write_text_by_target
 from roadgaze.sources.tables import read_table
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
@@ -65,7 +67,12 @@ def training_rows(lines: DataFrame, width: int = DEFAULT_WIDTH, allow_negative:
     a whole label in range, exactly ``width`` values and (unless allowed) none negative;
     rejected are ``line_id, file, reason`` for every other line.
     """
-    split = with_split(lines, "file", "line_id")
+    return checked_rows(with_split(lines, "file", "line_id"), width, allow_negative, num_classes)
+
+
+def checked_rows(split: DataFrame, width: int = DEFAULT_WIDTH, allow_negative: bool = False,
+                 num_classes: int = NUM_CLASSES) -> tuple[DataFrame, DataFrame]:
+    """Parse and check lines that already carry ``split``; see ``training_rows``."""
     p = parsed_record_columns(F.col("value"))
     reason = reject_reason(F.col("value"), num_classes)
     if allow_negative:
@@ -119,8 +126,27 @@ def split_targets_of(lines: DataFrame) -> DataFrame:
 
 
 def split_class_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route every record line to its file's train or test file, text unchanged."""
-    return split_targets_of(record_lines(spark, tables_dir))
+    """Route every record line to its file's train or test file and write both, text unchanged.
+
+    The files are written under a new run folder, never beside the input.
+    """
+    run_dir = new_run_dir(spark, "split_records")
+    routed = write_table(split_targets_of(record_lines(spark, tables_dir)), f"{run_dir}/lines_table")
+    write_split_files(routed, f"{run_dir}/split")
+    return routed
+
+
+def write_split_files(routed: DataFrame, path: str) -> None:
+    """One text folder per target, its lines in line order; refuses an existing folder."""
+    write_text_by_target(routed, path, target="target", line="value", order="line_id")
+
+
+def split_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every record file's split lines into its train and test files, with their ranks."""
+    run_dir = new_run_dir(spark, "split_export")
+    saved = write_table(split_export_of(record_lines(spark, tables_dir)), f"{run_dir}/lines_table")
+    write_split_files(saved.withColumnRenamed("rank", "line_rank"), f"{run_dir}/split")
+    return saved
 
 
 def split_export_of(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ names it in ``spark.checkpoint.dir``; nothing here invents a machine-local fallb
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A local session runs on one machine, so a fresh folder of its own is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="roadgaze-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
