@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadgaze.session import ship_by_value
 
@@ -54,9 +55,9 @@ def _bytes_to_pixels(data: pd.Series) -> pd.Series:
     ])
 
 
-gray_bytes = F.pandas_udf(_gray_bytes, "binary")
-gray_pixels = F.pandas_udf(_gray_pixels, "array<int>")
-pixels_of_bytes = F.pandas_udf(_bytes_to_pixels, "array<int>")
+gray_bytes = F.pandas_udf(_gray_bytes, T.BinaryType())
+gray_pixels = F.pandas_udf(_gray_pixels, T.ArrayType(T.IntegerType()))
+pixels_of_bytes = F.pandas_udf(_bytes_to_pixels, T.ArrayType(T.IntegerType()))
 
 
 def resized(pixels: Column, width: Column, height: Column, target_width: int, target_height: int) -> Column:

@@ -12,6 +12,38 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Query name -> SQL file computing the same rows.
 SQL_FILES = {
+    "prediction_scan": "prediction_scan.sql",
+    "accuracy": "accuracy_per_file.sql",
+    "accuracy_report": "run_accuracy.sql",
+    "stream_accuracy_by_run": "run_accuracy.sql",
+    "confusion_matrix": "confusion_counts.sql",
+    "per_class_precision_recall": "precision_recall.sql",
+    "accuracy_by_model_family": "family_accuracy.sql",
+    "embedding_pixels": "embedding_pixels.sql",
+    "embedding_nb_accuracy": "embedding_nb_accuracy.sql",
+    "labeled_features": "labeled_features.sql",
+    "record_quarantine": "record_quarantine.sql",
+    "ordered_split": "ordered_split.sql",
+    "record_scan": "record_scan.sql",
+    "split_class_records": "split_targets.sql",
+    "split_export": "split_export.sql",
+    "split_counts": "split_counts.sql",
+    "class_balance": "class_balance.sql",
+    "record_width_profile": "record_width_profile.sql",
+    "pixel_intensity_histogram": "pixel_intensity_histogram.sql",
+    "pixel_position_stats": "pixel_position_stats.sql",
+    "naive_bayes": "naive_bayes_parameters.sql",
+    "incremental_nb_update": "naive_bayes_parameters.sql",
+    "batch_score": "naive_bayes_predictions.sql",
+    "naive_bayes_job": "naive_bayes_job.sql",
+    "prediction_export": "naive_bayes_prediction_lines.sql",
+    "record_table_upsert": "latest_records.sql",
+    "image_label": "image_label.sql",
+    "photo_shape_profile": "photo_shape_profile.sql",
+    "collection_class_balance": "collection_class_balance.sql",
+    "repeated_listings": "repeated_listings.sql",
+    "image_vectorize": "image_vectorize.sql",
+    "image_resize": "image_resize.sql",
 }
 
 
