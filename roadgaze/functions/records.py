@@ -23,60 +23,59 @@ def _strip_cr(value: Column) -> Column:
     return F.regexp_replace(value, r"\r\z", "")
 
 
-def parsed_record_columns(value: Column) -> dict[str, Column]:
-    """Expressions for every parsed part of a record line held in ``value``."""
-    line = _strip_cr(value)
-    fields = F.split(line, ",", -1)
-    label = F.get(fields, 0).try_cast("double")
-    name = F.get(fields, 1)
-    pixel_field = F.rtrim(F.get(fields, 2))
-    tokens = F.split(pixel_field, " ", -1)
-    kept = F.array_remove(tokens, "")
-    numbers = kept.try_cast("array<double>")
-    padding = F.array_repeat(F.lit(0.0), F.size(tokens) - F.size(kept))
-    features = F.concat(numbers, padding)
-    has_fields = F.size(fields) >= 3
-    numbers_ok = (F.size(kept) > 0) & (F.size(F.array_compact(numbers)) == F.size(numbers))
-    valid = has_fields & label.isNotNull() & F.coalesce(numbers_ok, F.lit(False))
-    return {
-        "line": line,
-        "n_fields": F.size(fields),
-        "label": label,
-        "name": name,
-        "features": features,
-        "valid": valid,
-        "numbers_ok": numbers_ok,
-    }
-
-
 def whole_class(label: Column, num_classes: int = NUM_CLASSES) -> Column:
     """True when ``label`` is a whole number in ``[0, num_classes)``."""
     return (label >= 0) & (label <= num_classes - 1) & (label == F.floor(label))
 
 
-def reject_reason(value: Column, num_classes: int = NUM_CLASSES) -> Column:
-    """First reason that makes a record line unusable for training, or null when it is usable."""
-    p = parsed_record_columns(value)
-    has_fields = p["n_fields"] >= 3
-    return (
-        F.when(p["line"] == "", F.lit("blank"))
-        .when(~has_fields, F.lit("fields"))
-        .when(p["label"].isNull(), F.lit("label"))
-        .when(~F.coalesce(p["numbers_ok"], F.lit(False)), F.lit("features"))
-        .when(~whole_class(p["label"], num_classes), F.lit("class"))
-        .when(F.array_min(p["features"]) < 0, F.lit("negative"))
+def parse_records(df: DataFrame, value_col: str = "value", num_classes: int = NUM_CLASSES) -> DataFrame:
+    """Add ``label, name, features, valid, reason`` parsed from ``value_col``.
+
+    ``label``/``name``/``features`` are set for valid lines only; ``reason`` is the first reason
+    the line is unusable for training (null when usable). The parse runs as staged projections
+    so every split and cast is evaluated once per line, not once per derived column.
+    """
+    staged = df.withColumn("_line", _strip_cr(F.col(value_col)))
+    staged = staged.withColumn("_fields", F.split("_line", ",", -1))
+    staged = staged.withColumns({
+        "_n_fields": F.size("_fields"),
+        "_label": F.get(F.col("_fields"), 0).try_cast("double"),
+        "_name": F.get(F.col("_fields"), 1),
+        "_tokens": F.split(F.rtrim(F.get(F.col("_fields"), 2)), " ", -1),
+    })
+    staged = staged.withColumn("_kept", F.array_remove("_tokens", ""))
+    staged = staged.withColumns({
+        "_nums": F.col("_kept").try_cast("array<double>"),
+        "_padding": F.size("_tokens") - F.size("_kept"),
+    })
+    staged = staged.withColumn(
+        "_numbers_ok",
+        F.coalesce((F.size("_kept") > 0) & (F.size(F.array_compact("_nums")) == F.size("_nums")), F.lit(False)))
+    staged = staged.withColumn("_features", F.concat("_nums", F.array_repeat(F.lit(0.0), F.col("_padding"))))
+    valid = (F.col("_n_fields") >= 3) & F.col("_label").isNotNull() & F.col("_numbers_ok")
+    staged = staged.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    reason = (
+        F.when(F.col("_line") == "", F.lit("blank"))
+        .when(F.col("_n_fields") < 3, F.lit("fields"))
+        .when(F.col("_label").isNull(), F.lit("label"))
+        .when(~F.col("_numbers_ok"), F.lit("features"))
+        .when(~whole_class(F.col("_label"), num_classes), F.lit("class"))
+        .when(F.array_min("_features") < 0, F.lit("negative"))
     )
+    out = staged.withColumns({
+        "label": F.when(F.col("_valid"), F.col("_label")),
+        "name": F.when(F.col("_valid"), F.col("_name")),
+        "features": F.when(F.col("_valid"), F.col("_features")),
+        "valid": F.col("_valid"),
+        "reason": reason,
+    })
+    return out.drop("_line", "_fields", "_n_fields", "_label", "_name", "_tokens", "_kept", "_nums",
+                    "_padding", "_numbers_ok", "_features", "_valid")
 
 
 def with_parsed_records(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``label``, ``name``, ``features`` and ``valid`` parsed from ``value_col``."""
-    p = parsed_record_columns(F.col(value_col))
-    return df.withColumns({
-        "label": F.when(p["valid"], p["label"]),
-        "name": F.when(p["valid"], p["name"]),
-        "features": F.when(p["valid"], p["features"]),
-        "valid": p["valid"],
-    })
+    return parse_records(df, value_col).drop("reason")
 
 
 def record_set(file: Column) -> Column:

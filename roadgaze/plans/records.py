@@ -7,6 +7,7 @@ or the folder holding that table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 from roadgaze.functions.records import (
     DEFAULT_WIDTH,
     NUM_CLASSES,
-    parsed_record_columns,
+    parse_records,
     record_prefix,
     record_set,
-    reject_reason,
     whole_class,
     with_parsed_records,
 )
@@ -50,7 +50,7 @@ def labeled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_of(lines: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     """``line_id, file, reason`` for lines unusable for training, first failing reason."""
-    return (lines.select("line_id", "file", reject_reason(F.col("value"), num_classes).alias("reason"))
+    return (parse_records(lines, num_classes=num_classes).select("line_id", "file", "reason")
             .where(F.col("reason").isNotNull()))
 
 
@@ -71,18 +71,22 @@ def training_rows(lines: DataFrame, width: int = DEFAULT_WIDTH, allow_negative:
 
 
 def checked_rows(split: DataFrame, width: int = DEFAULT_WIDTH, allow_negative: bool = False,
-                 num_classes: int = NUM_CLASSES) -> tuple[DataFrame, DataFrame]:
-    """Parse and check lines that already carry ``split``; see ``training_rows``."""
-    p = parsed_record_columns(F.col("value"))
-    reason = reject_reason(F.col("value"), num_classes)
+                 num_classes: int = NUM_CLASSES, keep: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Parse and check lines that already carry ``split``; see ``training_rows``.
+
+    ``keep=False`` skips caching, for streams.
+    """
+    parsed = parse_records(split, num_classes=num_classes)
+    reason = F.col("reason")
     if allow_negative:
         reason = F.when(reason != "negative", reason)
-    reason = F.coalesce(reason, F.when(F.size(p["features"]) != width, F.lit("width")))
-    checked = split.select(
-        "line_id", "file", "split",
-        p["name"].alias("name"), p["label"].alias("label"), p["features"].alias("features"),
-        reason.alias("reason"),
-    )
+    reason = F.coalesce(reason, F.when(F.size("features") != width, F.lit("width")))
+    # Fitting, label listing, scoring and the quarantine all read the parsed lines, so they are
+    # parsed once and kept; filtering the kept rows also keeps the row checks from being
+    # pushed, with the whole parse inlined, below the parse itself.
+    checked = parsed.select("line_id", "file", "split", "name", "label", "features", reason.alias("reason"))
+    if keep:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     rows = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "file", "reason")
     return rows, rejected
@@ -159,9 +163,8 @@ def split_export_of(lines: DataFrame) -> DataFrame:
 
 def split_counts_of(lines: DataFrame) -> DataFrame:
     """Per record file: all lines, train and test counts, and lines that parse."""
-    valid = parsed_record_columns(F.col("value"))["valid"]
-    counts = lines.groupBy("file").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(valid).alias("valid"))
+    counts = with_parsed_records(lines).groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("valid")).alias("valid"))
     train = train_count(F.col("lines"))
     return counts.select("file", "lines", train.alias("train"),
                          (F.col("lines") - train).alias("test"), "valid")

@@ -24,9 +24,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` (one Parquet file or folder per table)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``tables_dir`` (one Parquet file or folder per table).
+
+    Rows here are CPU-heavy (long text lines, encoded images), so a table stored in fewer
+    file splits than the session has cores is spread over all of them. Large tables already
+    arrive in many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,

@@ -149,7 +149,7 @@ def run_nb_counts(spark: SparkSession, lines: DataFrame, cutoffs: DataFrame, out
     """
     refuse_foreign_folder(spark, out_dir)
     split = apply_cutoffs(lines, cutoffs, "file", "line_id")
-    rows, _ = checked_rows(split, width=width, allow_negative=False)
+    rows, _ = checked_rows(split, width=width, allow_negative=False, keep=False)
     counts = nb.class_counts(rows.where(F.col("split") == "train"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
