@@ -6,8 +6,9 @@ features); one Gini tree of depth 5 with 32 bins; a forest of 100 Gini trees of
 34 bins, sqrt(D) features per node and seed 12345. All features are continuous.
 
 Tree bagging and split sampling depend on how rows are partitioned, so training rows are
-first hash-partitioned on the row key into a fixed number of partitions and sorted inside
-each: the same rows then give the same model on any cluster, whatever the input layout.
+first hash-partitioned on the row key into a number of partitions fixed by the input size and
+sorted inside each: the same rows then give the same model on any cluster, whatever the
+input layout.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Partitions of the training layout; keep it fixed for a deployment so models repeat.
+# Fewest partitions of the training layout, and the input bytes each one stands for.
 TRAINING_PARTITIONS = 16
+BYTES_PER_TRAINING_PARTITION = 256 * 1024 * 1024
 
 LOGISTIC_SETTINGS = dict(family="multinomial", fitIntercept=False, regParam=0.0,
                          elasticNetParam=0.0, maxIter=100, tol=1e-6, standardization=True)
@@ -37,13 +39,26 @@ ESTIMATORS = {
 }
 
 
-def training_layout(train: DataFrame, key: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def layout_partitions(train: DataFrame) -> int:
+    """Partition count for the training layout, from the number and width of the rows.
+
+    It depends only on the data, never on the cluster, so the same rows give the same model
+    anywhere, and it grows with the data so no training task gets an unbounded share.
+    """
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
+    row_bytes = 8 * (stats["d"] or 0) + 16
+    return max(TRAINING_PARTITIONS, -(-(stats["n"] * row_bytes) // BYTES_PER_TRAINING_PARTITION))
+
+
+def training_layout(train: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """``label, vec`` rows hash-partitioned on ``key`` and sorted by it inside each partition."""
+    if partitions is None:
+        partitions = layout_partitions(train)
     return (train.repartition(partitions, key).sortWithinPartitions(key)
             .select(F.col("label"), array_to_vector("features").alias("features")))
 
 
-def fit(kind: str, train: DataFrame, key: str = "line_id", partitions: int = TRAINING_PARTITIONS):
+def fit(kind: str, train: DataFrame, key: str = "line_id", partitions: int | None = None):
     """Fit the ``LR``, ``DT`` or ``RF`` model on ``train`` (``key, label, features``)."""
     return ESTIMATORS[kind]().fit(training_layout(train, key, partitions))
 

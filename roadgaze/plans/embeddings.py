@@ -6,6 +6,7 @@ computed in double precision, so the whole image path can run on a table every d
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,8 @@ def embedding_nb_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     pixels = embedding_pixels(spark, tables_dir).where(F.col("label").isNotNull())
     rows = with_split(pixels, "label", "vec_id").select(
         "vec_id", F.col("label").cast("double").alias("label"),
-        F.col("pixels").cast("array<double>").alias("features"), "split")
+        F.col("pixels").cast("array<double>").alias("features"), "split"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = nb.fit_naive_bayes(rows.where(F.col("split") == "train"))
     # Scoring is narrow, so every row is scored and one aggregation counts both splits.
     scored = nb.score(fitted, rows, keep=["split", "label"])

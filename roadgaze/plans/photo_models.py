@@ -6,6 +6,7 @@ train, the rest test.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +15,17 @@ from roadgaze.operators import classifiers as clf
 from roadgaze.operators import naive_bayes as nb
 from roadgaze.operators.split import with_split
 from roadgaze.plans.photos import DEFAULT_SIZE, SMALL_SIZE, photos, resize_images, vectorized_images
-from roadgaze.sources.images import distinct_images
+from roadgaze.sources.images import flatten_images
 
 
 def split_images(vectors: DataFrame) -> DataFrame:
     """``origin, label, features, split`` with the split taken per class folder by origin."""
     keyed = vectors.withColumn("folder_key", F.concat_ws("/", "collection", "folder"))
     split = with_split(keyed, "folder_key", "origin")
+    # Fitting, label listing and scoring read these rows, so they are converted once.
     return split.select("origin", F.col("label").cast("double").alias("label"),
-                        F.col("pixels").cast("array<double>").alias("features"), "split")
+                        F.col("pixels").cast("array<double>").alias("features"), "split"
+                        ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def holdout_accuracy(scored: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def photos_to_nb_accuracy(spark: SparkSession, tables_dir: str,
                           size: tuple[int, int] = DEFAULT_SIZE) -> DataFrame:
     """Naive Bayes hold-out accuracy on decodable, labeled photos of one size."""
     tw, th = size
-    vectors = vectorized_images(distinct_images(photos(spark, tables_dir)))
+    vectors = vectorized_images(flatten_images(photos(spark, tables_dir)))
     rows = split_images(vectors.where((F.col("width") == tw) & (F.col("height") == th)))
     fitted = nb.fit_naive_bayes(rows.where(F.col("split") == "train"))
     return holdout_accuracy(nb.score(fitted, rows, keep=["split", "label"]))
@@ -48,7 +51,7 @@ def photos_to_nb_accuracy(spark: SparkSession, tables_dir: str,
 def resized_forest_accuracy(spark: SparkSession, tables_dir: str,
                             size: tuple[int, int] = SMALL_SIZE) -> DataFrame:
     """Random forest hold-out accuracy on all photos resized to one small size."""
-    vectors = resize_images(vectorized_images(distinct_images(photos(spark, tables_dir))), size)
+    vectors = resize_images(vectorized_images(flatten_images(photos(spark, tables_dir))), size)
     rows = split_images(vectors)
     model = clf.fit("RF", rows.where(F.col("split") == "train"), key="origin")
     scored = clf.predict(model, rows, keep=["split", "label"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgaze.functions.paths import file_parts, origin_parts
-from roadgaze.functions.pixels import gray_bytes, gray_pixels, resized
+from roadgaze.functions.pixels import gray_bytes, gray_pixels, pixels_of_bytes, resized
 from roadgaze.functions.records import bad_name, record_line
 from roadgaze.session import new_run_dir
 from roadgaze.sources.images import decode_files, distinct_images, flatten_images
@@ -47,28 +47,41 @@ def image_label(spark: SparkSession, tables_dir: str) -> DataFrame:
         "origin", "collection", "folder", "label", "name")
 
 
+def gray_images(images: DataFrame) -> DataFrame:
+    """``origin, ..., gray`` for decodable images, one row per origin.
+
+    Gray conversion is narrow, so it runs before the de-duplication and the shuffle carries
+    one byte per pixel instead of three or four.
+    """
+    ok = images.where(F.col("width") > 0).withColumn(
+        "gray", gray_bytes(F.col("data"), F.col("n_channels"))).drop("data")
+    return ok.dropDuplicates(["origin"])
+
+
 def image_grayscale_of(images: DataFrame) -> DataFrame:
     """``origin, width, height, gray`` for decodable images, one gray byte per pixel."""
-    ok = images.where(F.col("width") > 0)
-    return ok.select("origin", "width", "height",
-                     gray_bytes(F.col("data"), F.col("n_channels")).alias("gray"))
+    return gray_images(images).select("origin", "width", "height", "gray")
 
 
 def image_grayscale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every decodable image to gray (0.21 R + 0.72 G + 0.07 B, each term truncated)."""
-    return image_grayscale_of(distinct_images(photos(spark, tables_dir)))
+    return image_grayscale_of(flatten_images(photos(spark, tables_dir)))
 
 
 def vectorized_images(images: DataFrame) -> DataFrame:
-    """``origin, collection, folder, label, name, width, height, pixels`` for decodable, labeled images."""
-    ok = labeled_images(images).where((F.col("width") > 0) & F.col("label").isNotNull())
-    return ok.select("origin", "collection", "folder", "label", "name", "width", "height",
-                     gray_pixels(F.col("data"), F.col("n_channels")).alias("pixels"))
+    """``origin, collection, folder, label, name, width, height, pixels`` for decodable, labeled images.
+
+    ``images`` are flattened image rows, repeats allowed; each origin yields one row.
+    """
+    labeled = labeled_images(images).where(F.col("label").isNotNull())
+    gray = gray_images(labeled)
+    return gray.select("origin", "collection", "folder", "label", "name", "width", "height",
+                       pixels_of_bytes(F.col("gray")).alias("pixels"))
 
 
 def image_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn each decodable, labeled image into a gray pixel vector of unsigned integers."""
-    return vectorized_images(distinct_images(photos(spark, tables_dir))).select(
+    return vectorized_images(flatten_images(photos(spark, tables_dir))).select(
         "origin", "label", "name", "width", "height", "pixels")
 
 
@@ -82,7 +95,7 @@ def resize_images(vectors: DataFrame, size: tuple[int, int] = DEFAULT_SIZE) -> D
 
 def image_resize(spark: SparkSession, tables_dir: str, size: tuple[int, int] = DEFAULT_SIZE) -> DataFrame:
     """Rescale every gray image to one size by nearest-pixel sampling, ignoring aspect ratio."""
-    vectors = vectorized_images(distinct_images(photos(spark, tables_dir)))
+    vectors = vectorized_images(flatten_images(photos(spark, tables_dir)))
     return resize_images(vectors, size).select("origin", "label", "width", "height", "pixels")
 
 
@@ -113,14 +126,14 @@ def export_records(spark: SparkSession, vectors: DataFrame, run_dir: str) -> Dat
 
 def record_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each labeled gray image as one record line, one output per class folder."""
-    vectors = vectorized_images(distinct_images(photos(spark, tables_dir)))
+    vectors = vectorized_images(flatten_images(photos(spark, tables_dir)))
     return export_records(spark, vectors, new_run_dir(spark, "records"))
 
 
 def photos_to_resized_records(spark: SparkSession, tables_dir: str,
                               size: tuple[int, int] = SMALL_SIZE) -> DataFrame:
     """Gray, resize to one size and write record lines, so wide images fit training memory."""
-    vectors = resize_images(vectorized_images(distinct_images(photos(spark, tables_dir))), size)
+    vectors = resize_images(vectorized_images(flatten_images(photos(spark, tables_dir))), size)
     return export_records(spark, vectors, new_run_dir(spark, "resized_records"))
 
 
@@ -128,10 +141,14 @@ def photos_to_resized_records(spark: SparkSession, tables_dir: str,
 
 def photo_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images and bytes per collection, class folder, size and channel count."""
-    images = labeled_images(flatten_images(photos(spark, tables_dir)).distinct())
+    # Rows are told apart by a SHA-256 of their bytes, so the distinct does not move the bytes.
+    flat = flatten_images(photos(spark, tables_dir))
+    rows = flat.select("origin", "height", "width", "n_channels", "mode",
+                       F.octet_length("data").alias("n_bytes"), F.sha2("data", 256).alias("digest")).distinct()
+    images = labeled_images(rows)
     return images.groupBy("collection", "folder", "width", "height", "n_channels").agg(
         F.count_distinct("origin").alias("images"),
-        F.sum(F.octet_length("data")).cast("bigint").alias("bytes"))
+        F.sum("n_bytes").cast("bigint").alias("bytes"))
 
 
 def collection_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +183,7 @@ def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_mean_image(spark: SparkSession, tables_dir: str, size: tuple[int, int] = DEFAULT_SIZE) -> DataFrame:
     """Average gray image per class after resizing every photo to one size."""
-    vectors = resize_images(vectorized_images(distinct_images(photos(spark, tables_dir))), size)
+    vectors = resize_images(vectorized_images(flatten_images(photos(spark, tables_dir))), size)
     sums = vectors.groupBy("label").agg(
         F.count(F.lit(1)).alias("images"),
         vector_to_array(Summarizer.sum(array_to_vector(F.col("pixels").cast("array<double>")))).alias("s"))
@@ -184,16 +201,21 @@ def photo_failure_reason(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
-def image_scan_of(files: DataFrame) -> DataFrame:
-    """Decoded rows ``origin, width, height, n_channels, data`` for files that decode."""
-    decoded = decode_files(files.dropDuplicates(["path"]))
+def image_scan_of(files: DataFrame, unique_paths: bool = False) -> DataFrame:
+    """Decoded rows ``origin, width, height, n_channels, data`` for files that decode.
+
+    A listing that may name a file twice is de-duplicated by path first; pass
+    ``unique_paths=True`` for a listing whose paths are unique, to skip that shuffle.
+    """
+    decoded = decode_files(files if unique_paths else files.dropDuplicates(["path"]))
     return decoded.where(F.col("error").isNull()).select(
         F.col("path").alias("origin"), "width", "height", "n_channels", "data")
 
 
 def image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every landed image file once; files that do not decode give no row."""
-    return image_scan_of(photo_files(spark, tables_dir))
+    # The landed-file table holds each path once.
+    return image_scan_of(photo_files(spark, tables_dir), unique_paths=True)
 
 
 def photo_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

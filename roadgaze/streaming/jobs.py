@@ -5,6 +5,9 @@ folder, so a stopped job restarted on the same folder resumes without losing or
 input. Micro-batch outputs are written to ``batch_id=<n>`` folders with overwrite, so a batch
 replayed after a failure replaces its own earlier attempt instead of adding to it.
 
+The file source hands each landed file to exactly one micro-batch, and a listing names a
+path once, so batches are not de-duplicated again.
+
 Each ``run_*`` function takes a streaming DataFrame and an output folder and runs until the
 input available at start is consumed (``availableNow``) or, with ``continuous=True``, until
 stopped; ``read_*`` functions return the job's current result as a batch DataFrame.
@@ -68,7 +71,7 @@ def run_photo_ingest(spark: SparkSession, files: DataFrame, out_dir: str, contin
     refuse_foreign_folder(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_files(batch.dropDuplicates(["path"]))
+        decoded = decode_files(batch)
         records, rejected = class_record_rows(decoded)
         rec_path = _batch_path(f"{out_dir}/records", batch_id)
         records.write.mode("overwrite").parquet(rec_path)
@@ -100,7 +103,7 @@ def run_photo_scoring(spark: SparkSession, files: DataFrame, fitted: nb.FittedNa
     tw, th = size
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_files(batch.dropDuplicates(["path"]))
+        decoded = decode_files(batch)
         ok = decoded.where(F.col("error").isNull() & (F.col("width") == tw) & (F.col("height") == th))
         rows = ok.select("path", file_parts(F.col("path"))["label"].alias("label"),
                          gray_pixels(F.col("data"), F.col("n_channels")).cast("array<double>").alias("features"))
