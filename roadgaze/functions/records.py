@@ -62,15 +62,16 @@ def parse_records(df: DataFrame, value_col: str = "value", num_classes: int = NU
         .when(~whole_class(F.col("_label"), num_classes), F.lit("class"))
         .when(F.array_min("_features") < 0, F.lit("negative"))
     )
-    out = staged.withColumns({
-        "label": F.when(F.col("_valid"), F.col("_label")),
-        "name": F.when(F.col("_valid"), F.col("_name")),
-        "features": F.when(F.col("_valid"), F.col("_features")),
-        "valid": F.col("_valid"),
-        "reason": reason,
-    })
-    return out.drop("_line", "_fields", "_n_fields", "_label", "_name", "_tokens", "_kept", "_nums",
-                    "_padding", "_numbers_ok", "_features", "_valid")
+    parsed = F.struct(
+        F.when(F.col("_valid"), F.col("_label")).alias("label"),
+        F.when(F.col("_valid"), F.col("_name")).alias("name"),
+        F.when(F.col("_valid"), F.col("_features")).alias("features"),
+        F.col("_valid").alias("valid"),
+        reason.alias("reason"),
+    )
+    # The parsed fields leave through a one-element inline: a later filter on them cannot be
+    # pushed below it, so it does not re-run the whole parse inside the scan.
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(parsed)))
 
 
 def with_parsed_records(df: DataFrame, value_col: str = "value") -> DataFrame:
