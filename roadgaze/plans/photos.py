@@ -213,9 +213,18 @@ def image_scan_of(files: DataFrame, unique_paths: bool = False) -> DataFrame:
 
 
 def image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode every landed image file once; files that do not decode give no row."""
+    """Decode every landed image file once; files that do not decode give no row.
+
+    The decoded table is written once to a new run folder; undecodable files are listed there
+    in ``quarantine`` with their path and reason, and the decoded rows are read back from it.
+    """
+    run_dir = new_run_dir(spark, "image_scan")
     # The landed-file table holds each path once.
-    return image_scan_of(photo_files(spark, tables_dir), unique_paths=True)
+    decoded = write_table(decode_files(photo_files(spark, tables_dir)), f"{run_dir}/decoded")
+    (decoded.where(F.col("error").isNotNull()).select("path", "length", F.col("error").alias("reason"))
+     .write.mode("errorifexists").parquet(f"{run_dir}/quarantine"))
+    return decoded.where(F.col("error").isNull()).select(
+        F.col("path").alias("origin"), "width", "height", "n_channels", "data")
 
 
 def photo_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

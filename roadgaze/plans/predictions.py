@@ -16,6 +16,7 @@ from roadgaze.functions.predictions import (
     run_folder,
 )
 from roadgaze.operators.metrics import accuracy_by, confusion_counts, precision_recall
+from roadgaze.session import new_run_dir
 from roadgaze.sources.tables import read_table
 
 
@@ -50,8 +51,14 @@ def unparsable_lines(pairs: DataFrame) -> DataFrame:
 
 
 def accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run folder: pairs held, pairs right, lines that do not parse, and the accuracy."""
-    return run_accuracy(prediction_scan(spark, tables_dir))
+    """Per run folder: pairs held, pairs right, lines that do not parse, and the accuracy.
+
+    The lines that do not parse are listed, with file and line id, in a new run folder.
+    """
+    pairs = prediction_scan(spark, tables_dir)
+    unparsable_lines(pairs).write.mode("errorifexists").parquet(
+        f"{new_run_dir(spark, 'accuracy_report')}/unparsable")
+    return run_accuracy(pairs)
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
