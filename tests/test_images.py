@@ -182,3 +182,36 @@ def test_gray_udf_matches_numpy(spark):
                                "data binary, n int")
     got = [bytes(r.g) for r in df.select(gray_bytes(F.col("data"), F.col("n")).alias("g")).collect()]
     assert got == [gray_array(data, 3).tobytes(), gray_array(data, 4).tobytes(), data]
+
+
+def test_decoder_matches_spark_image_source(spark):
+    import os
+    import tempfile
+
+    from roadgaze.sources.images import read_image_files, read_image_folders
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rng = np.random.default_rng(11)
+    images = {
+        "c0/rgb.png": make_png(rng.integers(0, 256, size=(3, 5, 3), dtype=np.uint8), 2, (1, 4)),
+        "c1/gray.png": make_png(rng.integers(0, 256, size=(4, 4, 1), dtype=np.uint8), 0, (2,)),
+        "c2/alpha.png": make_png(rng.integers(0, 256, size=(2, 6, 4), dtype=np.uint8), 6, (3,)),
+        "c3/g x+y.png": make_png(rng.integers(0, 256, size=(480, 640, 3), dtype=np.uint8), 2, (0,)),
+        "c4/notes.txt": b"made-up text standing in for a stray file",
+    }
+    for rel, content in images.items():
+        os.makedirs(os.path.join(root, os.path.dirname(rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(content)
+    jvm = {os.path.basename(r.image.origin.replace("%20", " ")): r.image
+           for r in read_image_folders(spark, root).collect()}
+    ours = {os.path.basename(r.path): r for r in decode_files(read_image_files(spark, root)).collect()}
+    assert set(jvm) == set(ours) == {"rgb.png", "gray.png", "alpha.png", "g x+y.png", "notes.txt"}
+    assert jvm["notes.txt"].width == -1 and ours["notes.txt"].error == "undecodable"
+    for name in ("rgb.png", "gray.png", "alpha.png", "g x+y.png"):
+        a, b = jvm[name], ours[name]
+        assert (a.width, a.height, a.nChannels) == (b.width, b.height, b.n_channels)
+        assert bytes(a.data) == bytes(b.data)
+    names = {r.name for r in read_image_folders(spark, root).select(
+        origin_parts(F.col("image.origin"))["name"].alias("name")).collect()}
+    assert "g x+y.png" in names
