@@ -1,6 +1,6 @@
 """Logistic regression, decision tree and random forest with fixed settings and a fixed layout.
 
-Settings follow the batch jobs this library replaces: ten-class logistic regression with no
+Settings: ten-class logistic regression with no
 intercept and no regularisation (L-BFGS, 100 iterations, tolerance 1e-6, standardised
 features); one Gini tree of depth 5 with 32 bins; a forest of 100 Gini trees of depth 30 with
 34 bins, sqrt(D) features per node and seed 12345. All features are continuous.

@@ -17,6 +17,7 @@ def lines(spark, values, file="NBOutput/1/part-00000"):
 
 
 def test_parse_examples(spark):
+    # Prediction lines made up for the test, some deliberately malformed.
     values = ["(3.0,3.0)", "( 7.0, 7.0)", "(0,0.0)", "(3.0;3.0)", "", "(NaN,3.0)", "(9.0E0,5.0)  ",
               "(5.0,1.0)\t", "7.0,9.0", "(0.0,0.0,0.0)", "(-0.0,0.0)"]
     got = {r.line_id: (r.prediction, r.label, r.ok) for r in parse_prediction_lines(lines(spark, values)).collect()}

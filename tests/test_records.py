@@ -15,6 +15,7 @@ from roadgaze.plans.records import (
     split_export_of,
 )
 
+# Record lines made up for the test, some deliberately malformed.
 PARSE_CASES = [
     ("3,a.jpg,1 2 3", (3.0, "a.jpg", [1.0, 2.0, 3.0])),
     ("3,a.jpg,1  2", (3.0, "a.jpg", [1.0, 2.0, 0.0])),
