@@ -95,7 +95,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "roadgaze",
                   extra: dict | None = None) -> SparkSession:
-    """Session with the settings the jobs assume: AQE with skew handling, UTC, no web UI."""
+    """Session with the settings the jobs assume: AQE with skew handling, UTC, no web UI.
+
+    Checkpoint files of DataFrames that are no longer referenced are cleaned up, since
+    positions within groups checkpoint their numbered keys on every call.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -106,6 +110,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1024")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -39,8 +39,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     return df
 
 
+# Files taken per micro-batch, so a large backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read table ``name`` as a stream of files landing in ``tables_dir``.
 
     The folder is watched for files named like the table, so a landing folder that gains
