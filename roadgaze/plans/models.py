@@ -47,19 +47,19 @@ def run_model_job(spark: SparkSession, kind: str, lines: DataFrame, run_dir: str
     return saved
 
 
-def _job(kind: str):
-    def job(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-        lines = record_lines(spark, tables_dir)
-        return run_model_job(spark, kind, lines, new_run_dir(spark, OUTPUT_FOLDERS[kind]), width)
-    return job
-
-
-logistic_regression_job = _job("LR")
-logistic_regression_job.__doc__ = "Train ten-class logistic regression, score the test split, save pairs and accuracy."
-decision_tree_job = _job("DT")
-decision_tree_job.__doc__ = "Train one Gini decision tree, score the test split and save prediction pairs."
-random_forest_job = _job("RF")
-random_forest_job.__doc__ = "Train a 100-tree Gini random forest, score the test split and save prediction pairs."
+def logistic_regression_job(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Train ten-class logistic regression, score the test split, save pairs and accuracy."""
+    return run_model_job(spark, "LR", record_lines(spark, tables_dir), new_run_dir(spark, OUTPUT_FOLDERS["LR"]), width)
+
+
+def decision_tree_job(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Train one Gini decision tree, score the test split and save prediction pairs."""
+    return run_model_job(spark, "DT", record_lines(spark, tables_dir), new_run_dir(spark, OUTPUT_FOLDERS["DT"]), width)
+
+
+def random_forest_job(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Train a 100-tree Gini random forest, score the test split and save prediction pairs."""
+    return run_model_job(spark, "RF", record_lines(spark, tables_dir), new_run_dir(spark, OUTPUT_FOLDERS["RF"]), width)
 
 
 def _fitted(spark: SparkSession, tables_dir: str, kind: str, width: int):
