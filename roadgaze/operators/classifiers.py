@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Fewest partitions of the training layout, and the input bytes each one stands for.
-TRAINING_PARTITIONS = 16
-BYTES_PER_TRAINING_PARTITION = 256 * 1024 * 1024
+TRAINING_PARTITIONS = 4
+BYTES_PER_TRAINING_PARTITION = 128 * 1024 * 1024
 
 LOGISTIC_SETTINGS = dict(family="multinomial", fitIntercept=False, regParam=0.0,
                          elasticNetParam=0.0, maxIter=100, tol=1e-6, standardization=True)
