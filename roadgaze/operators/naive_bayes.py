@@ -6,8 +6,8 @@ For N train rows, K observed labels, D features, n_c rows of label c and feature
     log_theta_cj  = ln((S_cj + 1) / (sum_j S_cj + D))
 
 and a row is predicted as the observed label maximising ``log_prior_c + sum_j x_j log_theta_cj``,
-ties going to the smaller label. The counts are one ``groupBy(label)`` with a vector sum, so
-every task pre-aggregates its rows and only K partial vectors per task are shuffled. Scoring
+ties going to the smaller label. The counts are one ``groupBy(label, feature)`` sum, so
+every task pre-aggregates its rows and only K x D partial sums per task are shuffled. Scoring
 uses Spark ML's model, which ships the K x D parameters inside the task closure and scores
 each row without a shuffle; its class indexes are mapped back to the observed labels.
 """
@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,35 +25,32 @@ SMOOTHING = 1.0
 
 
 def class_counts(train: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
-    """``label, n, sums``: rows per label and the element-wise sum of their feature arrays."""
-    return train.groupBy(label).agg(
-        F.count(F.lit(1)).alias("n"),
-        vector_to_array(Summarizer.sum(array_to_vector(F.col(features)))).alias("sums"),
-    )
+    """``label, feature, n, s``: rows of each label and the sum of each feature over them.
+
+    Feature values are exploded and summed per (label, feature); every task pre-aggregates,
+    so the shuffle carries at most labels x features partial sums per task. Whole pixel
+    values sum exactly in double precision, in any order.
+    """
+    values = train.select(F.col(label).alias("label"), F.posexplode(F.col(features)).alias("feature", "x"))
+    return values.groupBy("label", "feature").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"))
 
 
 def log_parameters(counts: DataFrame, width: int, smoothing: float = SMOOTHING) -> DataFrame:
-    """``label, feature, log_prior, log_theta`` from per-label counts and feature sums.
+    """``label, feature, log_prior, log_theta`` from per-(label, feature) counts and sums.
 
-    ``counts`` holds one row per observed label (at most the number of classes), so the
-    window over all of it is a window over a handful of rows.
+    The per-label summary holds one row per observed label (at most the number of classes),
+    so the window over all of it spans a handful of rows, and it is broadcast to the
+    label x feature rows.
     """
+    per_label = counts.groupBy("label").agg(F.max("n").alias("n_c"), F.sum("s").alias("total"))
     everything = Window.partitionBy()
-    per_label = counts.select(
-        F.col("label"),
-        F.col("sums"),
-        F.log(
-            (F.col("n") + F.lit(smoothing))
-            / (F.sum("n").over(everything) + F.count(F.lit(1)).over(everything) * F.lit(smoothing))
-        ).alias("log_prior"),
-        F.aggregate("sums", F.lit(0.0), lambda acc, x: acc + x).alias("total"),
-    )
-    return per_label.select(
-        "label",
-        F.posexplode("sums").alias("feature", "s"),
-        "log_prior",
-        "total",
-    ).select(
+    priors = per_label.select(
+        F.col("label").alias("p_label"), "total",
+        F.log((F.col("n_c") + F.lit(smoothing))
+              / (F.sum("n_c").over(everything) + F.count(F.lit(1)).over(everything) * F.lit(smoothing))
+              ).alias("log_prior"))
+    joined = counts.join(F.broadcast(priors), counts["label"] == priors["p_label"])
+    return joined.select(
         "label",
         F.col("feature").cast("int").alias("feature"),
         "log_prior",

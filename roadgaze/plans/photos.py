@@ -7,8 +7,6 @@ show up with width -1 and are left out of pixel work.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,10 +182,15 @@ def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_mean_image(spark: SparkSession, tables_dir: str, size: tuple[int, int] = DEFAULT_SIZE) -> DataFrame:
     """Average gray image per class after resizing every photo to one size."""
     vectors = resize_images(vectorized_images(flatten_images(photos(spark, tables_dir))), size)
-    sums = vectors.groupBy("label").agg(
-        F.count(F.lit(1)).alias("images"),
-        vector_to_array(Summarizer.sum(array_to_vector(F.col("pixels").cast("array<double>")))).alias("s"))
-    return sums.select("label", "images", F.transform("s", lambda v: v / F.col("images")).alias("mean"))
+    values = vectors.select("label", F.posexplode("pixels").alias("pos", "x"))
+    # Whole pixel values sum exactly; each task pre-aggregates labels x positions sums.
+    sums = values.groupBy("label", "pos").agg(F.count(F.lit(1)).alias("images"),
+                                              F.sum(F.col("x").cast("double")).alias("s"))
+    # One list per label of a fixed length (the target size), ordered by position.
+    per_label = sums.groupBy("label").agg(
+        F.max("images").alias("images"),
+        F.array_sort(F.collect_list(F.struct("pos", (F.col("s") / F.col("images")).alias("m")))).alias("ms"))
+    return per_label.select("label", "images", F.transform("ms", lambda e: e["m"]).alias("mean"))
 
 
 # -- raw files ---------------------------------------------------------------------------

@@ -8,8 +8,6 @@ or the folder holding that table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -238,19 +236,14 @@ def pixel_position_stats_of(lines: DataFrame, width: int = DEFAULT_WIDTH) -> Dat
     and the variance ``(n * sum_sq - sum^2) / (n (n - 1))`` are each rounded once.
     """
     kept = usable_labeled(lines).where(F.size("features") == width)
-    squares = F.transform("features", lambda x: x * x)
-    per_label = kept.groupBy(F.col("label").cast("int").alias("label")).agg(
-        F.count(F.lit(1)).alias("records"),
-        vector_to_array(Summarizer.sum(array_to_vector("features"))).alias("s"),
-        vector_to_array(Summarizer.sum(array_to_vector(squares))).alias("ss"),
-    )
-    exploded = per_label.select(
-        "label", "records", F.posexplode(F.arrays_zip("s", "ss")).alias("position", "v"))
+    values = kept.select(F.col("label").cast("int").alias("label"),
+                         F.posexplode("features").alias("position", "x"))
+    sums = values.groupBy("label", F.col("position").cast("int").alias("position")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss"))
     n = F.col("records").cast("double")
-    var = (n * F.col("v.ss") - F.col("v.s") * F.col("v.s")) / (n * (n - 1))
-    return exploded.select(
-        "label", F.col("position").cast("int").alias("position"), "records",
-        (F.col("v.s") / n).alias("mean"),
+    var = (n * F.col("ss") - F.col("s") * F.col("s")) / (n * (n - 1))
+    return sums.select(
+        "label", "position", "records", (F.col("s") / n).alias("mean"),
         F.when(F.col("records") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
     )
 

@@ -44,6 +44,7 @@ SQL_FILES = {
     "repeated_listings": "repeated_listings.sql",
     "image_vectorize": "image_vectorize.sql",
     "image_resize": "image_resize.sql",
+    "class_mean_image": "class_mean_image.sql",
 }
 
 

@@ -1,4 +1,4 @@
--- Per label and position: records, mean and sample standard deviation (width 768).
+-- Per label and position: records, mean and sample standard deviation (width 768), from exact sums.
 WITH lines AS (
     SELECT line_id, file, value,
            CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS line
@@ -35,5 +35,10 @@ vals AS (
     SELECT label::INTEGER AS label, generate_subscripts(features, 1) - 1 AS position, unnest(features) AS x
     FROM usable WHERE len(features) = 768
 )
-SELECT label, position::INTEGER AS position, count(*) AS records, avg(x) AS mean, stddev_samp(x) AS stddev
-FROM vals GROUP BY label, position
+, sums AS (
+    SELECT label, position, count(*) AS records, sum(x) AS s, sum(x * x) AS ss FROM vals GROUP BY label, position
+)
+SELECT label, position::INTEGER AS position, records, s / records AS mean,
+       CASE WHEN records > 1
+            THEN sqrt(greatest((records::DOUBLE * ss - s * s) / (records::DOUBLE * (records - 1)), 0.0)) END AS stddev
+FROM sums
