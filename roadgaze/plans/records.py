@@ -7,7 +7,6 @@ or the folder holding that table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from roadgaze.functions.records import (
 )
 from roadgaze.operators.ranking import group_positions
 from roadgaze.operators.split import split_labels, train_count, with_split
-from roadgaze.session import new_run_dir
+from roadgaze.session import new_run_dir, reliable_checkpoint
 from roadgaze.sources.sinks import write_table, write_text_by_target
 from roadgaze.sources.tables import read_table
 
@@ -72,7 +71,7 @@ def checked_rows(split: DataFrame, width: int = DEFAULT_WIDTH, allow_negative: b
                  num_classes: int = NUM_CLASSES, keep: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse and check lines that already carry ``split``; see ``training_rows``.
 
-    ``keep=False`` skips caching, for streams.
+    ``keep=False`` skips the checkpoint, for streams.
     """
     parsed = parse_records(split, num_classes=num_classes)
     reason = F.col("reason")
@@ -80,11 +79,11 @@ def checked_rows(split: DataFrame, width: int = DEFAULT_WIDTH, allow_negative: b
         reason = F.when(reason != "negative", reason)
     reason = F.coalesce(reason, F.when(F.size("features") != width, F.lit("width")))
     # Fitting, label listing, scoring and the quarantine all read the parsed lines, so they are
-    # parsed once and kept; filtering the kept rows also keeps the row checks from being
-    # pushed, with the whole parse inlined, below the parse itself.
+    # parsed once and written to the shared checkpoint folder; that copy survives lost
+    # executors and is cleaned up once no DataFrame refers to it.
     checked = parsed.select("line_id", "file", "split", "name", "label", "features", reason.alias("reason"))
     if keep:
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        checked = reliable_checkpoint(checked)
     rows = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "file", "reason")
     return rows, rejected
