@@ -6,13 +6,13 @@ computed in double precision, so the whole image path can run on a table every d
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgaze.functions.predictions import is_correct
 from roadgaze.operators import naive_bayes as nb
 from roadgaze.operators.split import with_split
+from roadgaze.session import reliable_checkpoint
 from roadgaze.sources.tables import read_table
 
 
@@ -45,10 +45,10 @@ def embedding_nb_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantise embeddings to pixels, split per label by vec_id, fit naive Bayes, report accuracy."""
     # A row without a label can be neither learned nor checked.
     pixels = embedding_pixels(spark, tables_dir).where(F.col("label").isNotNull())
-    rows = with_split(pixels, "label", "vec_id").select(
+    # Fitting, label listing and scoring read these rows; they are written once.
+    rows = reliable_checkpoint(with_split(pixels, "label", "vec_id").select(
         "vec_id", F.col("label").cast("double").alias("label"),
-        F.col("pixels").cast("array<double>").alias("features"), "split"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        F.col("pixels").cast("array<double>").alias("features"), "split"))
     fitted = nb.fit_naive_bayes(rows.where(F.col("split") == "train"))
     # Scoring is narrow, so every row is scored and one aggregation counts both splits.
     scored = nb.score(fitted, rows, keep=["split", "label"])

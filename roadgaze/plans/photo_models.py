@@ -6,7 +6,6 @@ train, the rest test.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from roadgaze.operators import classifiers as clf
 from roadgaze.operators import naive_bayes as nb
 from roadgaze.operators.split import with_split
 from roadgaze.plans.photos import DEFAULT_SIZE, SMALL_SIZE, photos, resize_images, vectorized_images
+from roadgaze.session import reliable_checkpoint
 from roadgaze.sources.images import flatten_images
 
 
@@ -22,10 +22,11 @@ def split_images(vectors: DataFrame) -> DataFrame:
     """``origin, label, features, split`` with the split taken per class folder by origin."""
     keyed = vectors.withColumn("folder_key", F.concat_ws("/", "collection", "folder"))
     split = with_split(keyed, "folder_key", "origin")
-    # Fitting, label listing and scoring read these rows, so they are converted once.
-    return split.select("origin", F.col("label").cast("double").alias("label"),
-                        F.col("pixels").cast("array<double>").alias("features"), "split"
-                        ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fitting, label listing and scoring read these rows, so they are converted once and
+    # written to the shared checkpoint folder.
+    return reliable_checkpoint(split.select(
+        "origin", F.col("label").cast("double").alias("label"),
+        F.col("pixels").cast("array<double>").alias("features"), "split"))
 
 
 def holdout_accuracy(scored: DataFrame) -> DataFrame:
