@@ -26,14 +26,6 @@ def accuracy_by(pairs: DataFrame, keys: list[str], ok: str = "ok",
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("total")))
 
 
-def overall_accuracy(pairs: DataFrame) -> DataFrame:
-    """One row: ``total, correct, accuracy`` over pairs that are all usable."""
-    correct = is_correct(F.col("prediction"), F.col("label"))
-    return pairs.agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(correct).alias("correct")
-    ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("total")))
-
-
 def confusion_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, label, prediction, pairs`` over pairs where neither number is NaN."""
     usable = pairs.where(F.col("ok") & ~F.isnan("prediction") & ~F.isnan("label"))

@@ -10,7 +10,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Largest row count a small side may have before it is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -73,18 +72,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when its row count is proven small.
-
-    Above the bound the join falls back to a shuffle join; adaptive execution then splits
-    skewed partitions of ``big``.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadgaze.functions.paths import origin_parts
 from roadgaze.functions.pixels import gray_array, gray_bytes, resized
 from roadgaze.functions.png import PngError, decode_png
-from roadgaze.plans.photos import class_record_rows, photo_failure_reason
+from roadgaze.plans.photos import class_record_rows, image_scan_of, photo_failure_reason
 from roadgaze.sources.images import decode_files
 
 
@@ -146,6 +146,9 @@ def test_decode_files_and_records(spark):
                        "file:/landing/b1/misc/a.png": "bad_folder",
                        "file:/landing/b1/c4/Thumbs.db_1": "undecodable",
                        "file:/landing/b1/c5/a,b.png": "name"}
+    scanned = {r.origin: (r.width, r.height, r.n_channels) for r in image_scan_of(df.union(df)).collect()}
+    assert scanned == {"file:/landing/b1/c3/g x+y.png": (2, 2, 3), "file:/landing/b1/misc/a.png": (2, 2, 3),
+                       "file:/landing/b1/c5/a,b.png": (2, 2, 3)}
     failures = {r.path: r.reason for r in photo_failure_reason(decoded).where("reason is not null").collect()}
     assert failures["file:/landing/b1/c3/empty.png"] == "empty"
     assert failures["file:/landing/b1/misc/a.png"] == "bad_folder"
