@@ -9,11 +9,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count a small side may have before it is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Largest size that a side may have, measured over its rows, before it is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
+
 OUTPUT_DIR_CONF = "roadgaze.output.dir"
 
 
@@ -72,6 +77,33 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _value_bytes(column: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 16
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(column[f.name], f.dataType) for f in kind.fields), F.lit(16))
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType)):
+            each = F.transform(column, lambda x: _value_bytes(x, kind.elementType).cast("long"))
+            return F.coalesce(F.aggregate(each, F.lit(16).cast("long"), lambda a, b: a + b), F.lit(16))
+        return F.greatest(F.size(column), F.lit(0)) * 8 + 16
+    return F.lit(8)
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes that the rows of ``df`` take in memory, summed over all of them."""
+    row = sum((_value_bytes(df[f.name], f.dataType) for f in df.schema.fields), F.lit(8))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
+
+
+def broadcast_within(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for a broadcast if its measured size allows it, else as it is, for a shuffled join.
+
+    Measuring runs ``df`` once, so pass a checkpointed or stored DataFrame.
+    """
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
