@@ -24,7 +24,8 @@ from roadgaze.session import broadcast_within, reliable_checkpoint
 SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 4
-LEADERS_GROWTH = 4
+#: Times that buckets are searched from one leading text before the rest is joined by rare shingles.
+LEADER_ROUNDS = 2
 
 # Chances of at most 0, 1, 2 ... darts in a region of size one (Poisson).
 _DARTS = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(18)])
@@ -155,28 +156,56 @@ def _classes(docs: DataFrame, sketches: DataFrame, text: Column, similarity: flo
         docs.select(text.alias("text"), F.xxhash64(text).alias("text_hash")).join(broadcast_within(wanted), "text_hash")
         .groupBy("node").agg(F.min("text").alias("text")).select("node", _shingle_set("text").alias("shingles")))
     classes = reliable_checkpoint(nodes.withColumn("root", F.col("node")))
-    leaders_each = 1
-    while True:
-        # Buckets that hold several classes compare their members with a few leaders, which then retire.
-        known = members.join(classes, "node")
-        open_bands = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-        known = reliable_checkpoint(known.join(open_bands, "band"))
-        if known.isEmpty():
-            return classes
-        share = F.pmod(F.xxhash64("node", F.lit(leaders_each)), F.lit(leaders_each))
-        leaders = reliable_checkpoint(known.groupBy("band", share.alias("share")).agg(F.min(F.struct("node", "root")).alias("leader"))
-                                      .select("band", "leader.*"))
-        pairs = known.join(leaders.toDF("band", "leader", "leader_root"), "band").where("root <> leader_root").select(
+    # A text that shares many buckets with many others is close to what they are all copies of, so it leads.
+    crowd = members.groupBy("band").agg(F.count(F.lit(1)).alias("texts"))
+    weights = reliable_checkpoint(members.join(crowd, "band").groupBy("node").agg((-F.sum("texts")).alias("rank")))
+    for _ in range(LEADER_ROUNDS):
+        members = _open(members, classes)
+        leaders = reliable_checkpoint(members.join(broadcast_within(weights), "node").groupBy("band")
+                                      .agg(F.min(F.struct("rank", "node", "root")).alias("leader")).select("band", "leader.node", "leader.root"))
+        pairs = members.join(leaders.toDF("band", "leader", "leader_root"), "band").where("root <> leader_root").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        left, right = (sets.toDF(end, f"{end}_shingles") for end in "ab")
-        common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        links = pairs.join(left, "a").join(right, "b").where(
-            common >= similarity * (F.size("a_shingles") + F.size("b_shingles") - common)).select("a", "b")
-        roots = [classes.toDF(end, f"{end}_root") for end in "ab"]
-        links = links.join(roots[0], "a").join(roots[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
-        classes = _merge(classes, links.distinct())
-        members = known.select("band", "node").join(leaders.select("band", "node"), ["band", "node"], "left_anti")
-        leaders_each *= LEADERS_GROWTH
+        classes = _merge(classes, _links(pairs, sets, classes, similarity))
+        members = members.drop("root").join(leaders.select("band", "node"), ["band", "node"], "left_anti")
+    rest = reliable_checkpoint(_open(members, classes).select("node", "root").distinct())
+    return _merge(classes, _links(_prefix_pairs(rest, sets, similarity), sets, classes, similarity))
+
+
+def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Band, node and root of the members of those buckets that hold several classes."""
+    known = members.join(classes, "node")
+    mixed = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    return reliable_checkpoint(known.join(mixed, "band"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """The roots (a, b) of those pairs whose shingles are similar enough."""
+    left, right = (sets.toDF(end, f"{end}_shingles") for end in "ab")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    links = pairs.join(left, "a").join(right, "b").where(
+        common >= similarity * (F.size("a_shingles") + F.size("b_shingles") - common)).select("a", "b")
+    roots = [classes.toDF(end, f"{end}_root") for end in "ab"]
+    return links.join(roots[0], "a").join(roots[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct()
+
+
+def _prefix_pairs(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that may be similar enough, for what the leaders leave open.
+
+    Of two similar texts, each has one of the other's rarest shingles among its own rarest: so many
+    that the remaining ones alone couldn't make them similar. The first one that they share also has to
+    leave enough shingles behind it in both.
+    """
+    each = nodes.join(sets, "node").select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), (F.min("root") != F.max("root")).alias("mixed"))
+    ranked = each.join(counts, "shingle").groupBy("node", "root", "size").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "shingle", "mixed"))).alias("ranked"))
+    length = F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1
+    prefix = reliable_checkpoint(ranked.select("node", "root", "size", F.posexplode(F.slice("ranked", F.lit(1), length)).alias("at", "r"))
+                                 .where("r.mixed").select("r.shingle", "node", "root", "size", (F.col("size") - F.col("at")).alias("left")))
+    other = prefix.toDF("shingle", "other", "other_root", "other_size", "other_left")
+    alike = F.least("left", "other_left") >= similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-9
+    return prefix.join(other, (prefix["shingle"] == other["shingle"]) & (F.col("root") < F.col("other_root")) & alike).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def _rooted(docs: DataFrame, text: str, key: str, similarity: float) -> DataFrame:
