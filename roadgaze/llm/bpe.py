@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ from roadgaze.llm.words import BASE, INVERSE, mix, power_table
 #: How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_CHARS = 16_000_000
-CHUNK_CHARS = 1_000_000
+BLOCK_CHARS = 6_000_000
+CHUNK_CHARS = 250_000
 WORD_BUCKETS_PER_PARTITION = 4
 
 OTHER, LETTER, NUMBER, SPACE, BETWEEN = range(5)
@@ -115,7 +116,7 @@ def number_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         codes, distinct = pd.factorize(values)
         first = np.empty(len(distinct), np.int64)
         first[codes[::-1]] = np.arange(len(codes))[::-1]
-        hashes.append((codes, distinct))
+        hashes.append((codes.astype(np.int32), distinct))
         samples.append([joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
 
     for text in texts:
@@ -146,19 +147,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def _ragged(values: np.ndarray, counts: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists ``take`` of a ragged array, end to end, and their lengths."""
-    first = np.cumsum(counts) - counts
-    lengths = counts[take]
-    shift = first[take] - (np.cumsum(lengths) - lengths)
-    return values[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths
+def _lists(values: np.ndarray, lengths: np.ndarray, take: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Lists ``take`` of a ragged array, joined to one binary value for each of ``counts`` of them."""
+    each = lengths[take]
+    before = np.cumsum(each) - each
+    joined = values[np.repeat((np.cumsum(lengths) - lengths)[take] - before, each) + np.arange(each.sum())]
+    bounds = np.append(0, np.cumsum(each))[np.append(0, np.cumsum(counts))] * joined.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(joined)]).cast(pa.binary())
 
 
-def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """A binary array whose values have the given numbers of items."""
-    bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths * data.itemsize, out=bounds[1:])
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
+def packed(values, kind: type) -> bytes:
+    """Numbers in little space: their first bytes together, then their second ones, and so on, compressed."""
+    values = np.ascontiguousarray(values, kind)
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -185,61 +191,65 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
                 block = (part << 32) + number
                 number += 1
                 hashed = pd.util.hash_array(np.array(words, object), categorize=False) if words else np.zeros(0, np.uint64)
-                bucket = (hashed % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                names = pa.array(words, pa.string()).take(pa.array(order))
+                # Words are numbered by bucket and name, so a bucket needs no list of numbers.
+                bucket = (hashed % np.uint64(buckets)).astype(np.int32)
+                order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+                order = order[np.argsort(bucket[order], kind="stable")]
+                place = np.empty(len(words), np.int32)
+                place[order] = np.arange(len(words))
                 used, first = np.unique(bucket[order], return_index=True)
-                edges = np.append(first, len(order))
+                edges = [*first.tolist(), len(words)]
+                named = [[words[i].encode() for i in order[a:b].tolist()] for a, b in zip(edges, edges[1:])]
                 n = len(used)
                 yield pa.RecordBatch.from_pydict({
                     "block": pa.array([block] * (n + 1), pa.int64()),
                     "bucket": pa.array([*used.tolist(), None], pa.int32()),
-                    "words": pa.array([*(names.slice(a, b - a).to_pylist() for a, b in zip(edges, edges[1:])), None], pa.list_(pa.string())),
-                    "numbers": pa.array([*(order[a:b].astype(np.int32).tobytes() for a, b in zip(edges, edges[1:])), pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary()),
-                    "counts": pa.array([*[None] * n, counts.astype(np.int32).tobytes()], pa.binary()),
+                    "first": pa.array([*first.tolist(), None], pa.int32()),
+                    "lengths": pa.array([*(packed(list(map(len, w)), np.int32) for w in named), packed(counts, np.int32)], pa.binary()),
+                    "content": pa.array([*(packed(np.frombuffer(b"".join(w), np.uint8), np.uint8) for w in named), packed(place[numbers], np.int32)], pa.binary()),
                     "keys": pa.array([*[None] * n, batch.column(0).slice(row, last - row).to_pylist()], pa.list_(batch.column(0).type)),
                 })
                 row = last
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            rows = {"block": [], "numbers": [], "lengths": [], "ids": []}
-            for block, words, numbers in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "numbers"))):
+            rows = {"block": [], "first": [], "lengths": [], "content": []}
+            for block, first, lengths, content in zip(*(batch.column(c).to_pylist() for c in ("block", "first", "lengths", "content"))):
+                ends = np.cumsum(unpacked(lengths, np.int32)).tolist()
+                content = unpacked(content, np.uint8).tobytes()
+                words = [content[a:b] for a, b in zip([0, *ends], ends)]
                 for word in words:
                     if word not in known:
-                        known[word] = encoding.encode_ordinary(word)
+                        known[word] = encoding.encode_ordinary(word.decode())
                 found = [known[word] for word in words]
                 rows["block"].append(block)
-                rows["numbers"].append(numbers)
-                rows["lengths"].append(np.fromiter(map(len, found), np.int32, len(found)).tobytes())
-                rows["ids"].append(np.array([i for ids in found for i in ids], np.uint32).tobytes())
-            yield pa.RecordBatch.from_pydict(rows, pa.schema([("block", pa.int64()), *((c, pa.binary()) for c in ("numbers", "lengths", "ids"))]))
+                rows["first"].append(first)
+                rows["lengths"].append(packed(list(map(len, found)), np.int32))
+                rows["content"].append(packed([i for ids in found for i in ids], np.uint32))
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([("block", pa.int64()), ("first", pa.int32()), ("lengths", pa.binary()), ("content", pa.binary())]))
 
     def only_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(batch.column("bucket").is_valid()).select(["block", "bucket", "words", "numbers"])
+            yield batch.filter(batch.column("bucket").is_valid()).select(["block", "bucket", "first", "lengths", "content"])
 
     def assemble(texts: pa.Table, merged: pa.Table) -> pa.Table:
         texts = texts.filter(pc.is_null(texts["bucket"]))
-        unpack = lambda column, type_: np.concatenate([np.zeros(0, type_), *(np.frombuffer(v, type_) for v in merged[column].to_pylist())])
-        numbers, lengths, ids = unpack("numbers", np.int32), unpack("lengths", np.int32), unpack("ids", np.uint32)
-        place = np.empty(len(numbers), np.int64)
-        place[numbers] = np.arange(len(numbers))
-        counts = np.frombuffer(texts["counts"][0].as_py(), np.int32)
-        total = int(counts.sum())
-        packed = texts["numbers"][0].as_py()
-        sequence = np.frombuffer(pa.decompress(packed, total * 4, "zstd", asbytes=True), np.int32) if total else np.zeros(0, np.int32)
-        tokens, each = _ragged(ids, lengths.astype(np.int64), place[sequence])
-        ends = np.append(0, np.cumsum(each))[np.append(0, np.cumsum(counts))]
-        return pa.table({key: texts["keys"].combine_chunks().flatten(), "token_ids": _binary(tokens, np.diff(ends)).cast(pa.binary())})
-
+        merged = merged.sort_by("first")
+        lengths, ids = (np.concatenate([np.zeros(0, kind), *(unpacked(v, kind) for v in merged[c].to_pylist())])
+                        for c, kind in (("lengths", np.int32), ("content", np.uint32)))
+        counts, numbers = (unpacked(texts[c][0].as_py(), np.int32) for c in ("lengths", "content"))
+        ends = np.append(0, np.cumsum(counts))
+        found = [_lists(ids, lengths.astype(np.int64), numbers[ends[row] : ends[min(row + 256, len(counts))]], counts[row : row + 256])
+                 for row in range(0, len(counts), 256)]
+        return pa.table({key: texts["keys"].combine_chunks().flatten(), "token_ids": pa.chunked_array(found, pa.binary())})
+
+    columns = "first int, lengths binary, content binary"
     by_block = docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(
-        blocks, f"block long, bucket int, words array<string>, numbers binary, counts binary, keys array<{kind}>"
-    ).repartition(parts, "block")
-    merged = by_block.mapInArrow(only_words, "block long, bucket int, words array<string>, numbers binary").repartition(parts, "bucket").mapInArrow(
-        merge, "block long, numbers binary, lengths binary, ids binary")
+        blocks, f"block long, bucket int, {columns}, keys array<{kind}>").repartition(parts, "block")
+    words = by_block.mapInArrow(only_words, f"block long, bucket int, {columns}").repartition(parts, "bucket")
+    merged = words.mapInArrow(merge, f"block long, {columns}")
     return by_block.groupBy("block").cogroup(merged.groupBy("block")).applyInArrow(assemble, f"`{key}` {kind}, token_ids binary")
 
 
@@ -257,9 +267,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], token_ids: str = "token_
         for row in range(0, len(packed), 256):
             values = packed.slice(row, 256).to_pylist()
             ids = np.frombuffer(b"".join(v or b"" for v in values), np.uint32)
-            joined, each = _ragged(data, lengths, place[ids])
-            ends = np.append(0, np.cumsum(each))[np.append(0, np.cumsum([len(v or b"") // 4 for v in values]))]
-            out.append(_binary(joined, np.diff(ends)).cast(pa.binary()))
+            out.append(_lists(data, lengths, place[ids], np.array([len(v or b"") // 4 for v in values])))
         return pa.concat_arrays(out) if out else pa.array([], pa.binary())
 
     return encoded.withColumn("decoded", token_bytes(token_ids))
