@@ -14,7 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+# Tasks share their executor's memory, so freed text buffers go back to the system at once.
+pa.set_memory_pool(pa.system_memory_pool())
+
+CHUNK_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 BASE = 0x9E3779B97F4A7C15 | 1
