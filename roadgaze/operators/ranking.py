@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadgaze.session import BROADCAST_MAX_ROWS, reliable_checkpoint, ship_by_value
+from roadgaze.session import broadcast_within, reliable_checkpoint, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
@@ -95,7 +95,7 @@ def group_positions(df: DataFrame, group: str, order: str,
         ).alias("offset"),
         F.sum("n_local").over(Window.partitionBy("g")).alias("group_size"),
     )
-    small = F.broadcast(offsets) if offsets.count() <= BROADCAST_MAX_ROWS else offsets
+    small = broadcast_within(offsets)
     cond = (numbered["pid"] == small["t_pid"]) & numbered["g"].eqNullSafe(small["t_g"])
     return numbered.join(small, cond).select(
         F.col("g").alias(group),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgaze.operators.ranking import group_positions
-from roadgaze.session import BROADCAST_MAX_ROWS
+from roadgaze.session import broadcast_within
 
 TRAIN_NUMERATOR = 3
 TRAIN_DENOMINATOR = 4
@@ -47,9 +47,9 @@ def apply_cutoffs(df: DataFrame, cutoffs: DataFrame, group: str, order: str) ->
     """Add ``split`` to ``df`` from cut-offs made by ``split_cutoffs`` (possibly of a larger table).
 
     ``df`` may be a stream; the cut-offs are a static table. They are broadcast when their
-    count is small, else joined by group, where adaptive execution splits skewed groups.
+    size is small, else joined by group, where adaptive execution splits skewed groups.
     """
-    side = F.broadcast(cutoffs) if cutoffs.count() <= BROADCAST_MAX_ROWS else cutoffs
+    side = broadcast_within(cutoffs)
     joined = df.join(side, df[group].eqNullSafe(side["_cut_group"]), "left")
     return joined.withColumn(
         "split",

@@ -13,9 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest row count a small side may have before it is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Largest size that a side may have, measured over its rows, before it is broadcast to every task.
 BROADCAST_MAX_BYTES = 64 << 20
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgaze.session import BROADCAST_MAX_ROWS
+from roadgaze.session import broadcast_within
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -25,6 +25,6 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     # One row per file split: bounded by the number of splits, not by the number of lines.
     starts = raw.groupBy("file", "block_start").agg(F.min("_seq").alias("_first"))
-    side = F.broadcast(starts) if starts.count() <= BROADCAST_MAX_ROWS else starts
+    side = broadcast_within(starts)
     return raw.join(side, ["file", "block_start"]).select(
         (F.col("block_start") + F.col("_seq") - F.col("_first")).alias("line_id"), "file", "value")

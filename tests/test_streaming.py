@@ -20,7 +20,7 @@ from roadgaze.streaming import jobs
 def land_in_two_batches(spark, tables_dir, name, order):
     """A landing folder holding ``name`` as a folder of part files; the second half lands later."""
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = read_table(spark, tables_dir, name, spread=False)
+    table = read_table(spark, tables_dir, name)
     key = F.unix_micros(order) if dict(table.dtypes)[order] == "timestamp" else F.col(order)
     keyed = table.withColumn("_key", key)
     cut = keyed.approxQuantile("_key", [0.5], 0.0)[0]
