@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgaze.llm.words import BASE, INVERSE, mix, power_table
+from roadgaze.llm.words import BASE, INVERSE, give_back_memory, mix, power_table
 
 #: How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,10 +167,12 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: str = "doc_id") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: str = "doc_id",
+           block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Token ids of every text: ``key`` and ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
-    ``ranks`` is a vocabulary of fixed size and is sent to every task.
+    ``ranks`` is a vocabulary of fixed size and is sent to every task. Smaller blocks take less
+    memory in each task, but list common words more often and so shuffle more.
     """
     spark = docs.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -186,7 +188,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
             row = 0
             while row < len(texts):
                 done = sizes[row - 1] if row else 0
-                last = max(row + 1, int(np.searchsorted(sizes, done + BLOCK_CHARS, "right")))
+                last = max(row + 1, int(np.searchsorted(sizes, done + block_chars, "right")))
                 counts, numbers, words = number_words([t or "" for t in texts.slice(row, last - row).to_pylist()])
                 block = (part << 32) + number
                 number += 1
@@ -210,6 +212,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
                     "keys": pa.array([*[None] * n, batch.column(0).slice(row, last - row).to_pylist()], pa.list_(batch.column(0).type)),
                 })
                 row = last
+                del counts, numbers, words, hashed, bucket, order, place, named
+                give_back_memory()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
@@ -229,12 +233,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", key: st
                 rows["lengths"].append(packed(list(map(len, found)), np.int32))
                 rows["content"].append(packed([i for ids in found for i in ids], np.uint32))
             yield pa.RecordBatch.from_pydict(rows, pa.schema([("block", pa.int64()), ("first", pa.int32()), ("lengths", pa.binary()), ("content", pa.binary())]))
+        known.clear()
+        give_back_memory()
 
     def only_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(batch.column("bucket").is_valid()).select(["block", "bucket", "first", "lengths", "content"])
 
     def assemble(texts: pa.Table, merged: pa.Table) -> pa.Table:
+        give_back_memory()
         texts = texts.filter(pc.is_null(texts["bucket"]))
         merged = merged.sort_by("first")
         lengths, ids = (np.concatenate([np.zeros(0, kind), *(unpacked(v, kind) for v in merged[c].to_pylist())])

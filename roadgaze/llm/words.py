@@ -8,6 +8,7 @@ chunks of ``CHUNK_BYTES``; only a single longer text makes a chunk larger.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ pa.set_memory_pool(pa.system_memory_pool())
 CHUNK_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 _NEXT_WORD = 0xD6E8FEB86659FD93
@@ -32,6 +35,12 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system, where the C library can; a worker else keeps it for its next task."""
+    if _trim:
+        _trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(30))
@@ -122,6 +131,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray
         last = min(max(last, row + 1), len(texts))
         yield slice(row, last), data[bounds[row] : bounds[last]], bounds[row : last + 1] - bounds[row]
         row = last
+    give_back_memory()
 
 
 def words_of(texts: pa.Array) -> Iterator[Words]:
