@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from roadgaze.llm import boilerplate, bpe, decontamination, near_duplicates, toxicity
 from roadgaze.session import new_run_dir
+from roadgaze.sources.sinks import write_table
 
 #: Pages that share more of their lines are versions of one text, which the next stage settles.
 MAX_LOST_LINES = 0.5
+#: Executors still hold memory of the stages before, so blocks are small.
+TOKEN_BLOCK_CHARS = 2_000_000
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +37,13 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to.
+
+    Tokens are stored before they are decoded, so that no task does both at once.
+    """
     ranks = bpe.read_ranks(bpe.default_vocabulary())
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    tokens = write_table(bpe.encode(docs, ranks, block_chars=TOKEN_BLOCK_CHARS), new_run_dir(spark, "tokens"))
+    return bpe.decode(tokens, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
