@@ -44,9 +44,10 @@ def distinct_images(photos: DataFrame) -> DataFrame:
 def decode_files(files: DataFrame) -> DataFrame:
     """Decode binary files: ``path, modificationTime, length, width, height, n_channels, data, error``.
 
-    ``error`` is ``empty``, ``undecodable`` or ``unsupported`` for files without pixels.
+    ``error`` is ``empty`` or ``undecodable`` for files without pixels. The decoded fields leave
+    through a one-element inline: a later filter on them cannot be pushed below it, where it
+    would decode every file a second time.
     """
     decoded = files.select(
         "path", "modificationTime", "length", decode_png_udf(F.col("content")).alias("d"))
-    return decoded.select("path", "modificationTime", "length", "d.width", "d.height",
-                          "d.n_channels", "d.data", "d.error")
+    return decoded.select("path", "modificationTime", "length", F.inline(F.array("d")))

@@ -115,10 +115,58 @@ def test_truncated_png_is_undecodable():
             decode_png(good[:cut])
 
 
-def test_full_size_frame_decodes():
-    frame = np.random.default_rng(9).integers(0, 256, size=(480, 640, 3), dtype=np.uint8)
-    w, h, c, data = decode_png(make_png(frame, 2, (0, 1, 2)))
-    assert (w, h, c) == (640, 480, 3) and len(data) == 640 * 480 * 3
+@pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (0, 1, 2, 3, 4)])
+def test_full_size_frame_decodes(filters):
+    rng = np.random.default_rng(9)
+    filtered = rng.integers(0, 256, size=(480, 1 + 640 * 3), dtype=np.uint8)
+    filtered[:, 0] = np.resize(filters, 480)
+    w, h, c, data = decode_png(png_of(filtered.tobytes(), 640, 480, 8, 2))
+    assert (w, h, c) == (640, 480, 3)
+    pixels = np.frombuffer(data, np.uint8).reshape(480, 640, 3)[:, :, ::-1].astype(int)
+    # The filter of sampled pixels, applied to the decoded neighbours, gives the stored bytes.
+    for y, x, k in zip(rng.integers(1, 480, 300).tolist(), rng.integers(1, 640, 300).tolist(), rng.integers(0, 3, 300).tolist()):
+        left, up, corner = pixels[y, x - 1, k], pixels[y - 1, x, k], pixels[y - 1, x - 1, k]
+        nearest = min((left, up, corner), key=lambda v: abs(left + up - corner - v))
+        guess = (0, left, up, (left + up) // 2, nearest)[filtered[y, 0]]
+        assert (pixels[y, x, k] - guess) % 256 == filtered[y, 1 + 3 * x + k]
+
+
+def png_of(raw, width, height, depth, colour, interlace=0, extra=b""):
+    header = struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace)
+    return b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", header) + extra + _chunk(b"IDAT", zlib.compress(raw)) + _chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("depth", [1, 2, 4])
+def test_gray_of_few_bits_spans_black_to_white(depth):
+    top = (1 << depth) - 1
+    values = [0, top, 1, top, 0]
+    bits = "".join(f"{v:0{depth}b}" for v in values)
+    row = int(bits.ljust(-(-len(bits) // 8) * 8, "0"), 2).to_bytes(-(-len(bits) // 8))
+    assert decode_png(png_of(b"\0" + row, 5, 1, depth, 0)) == (5, 1, 1, bytes(v * 255 // top for v in values))
+
+
+@pytest.mark.parametrize("width,height", [(1, 1), (3, 2), (5, 9), (17, 31)])
+def test_interlaced_image(width, height):
+    image = np.random.default_rng(width).integers(0, 256, size=(height, width), dtype=np.uint8)
+    # The pass that holds each pixel of an 8 x 8 tile, as the PNG standard prints it.
+    tile = np.array([[int(c) for c in row] for row in (
+        "16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777")])
+    passes = np.tile(tile, (height // 8 + 1, width // 8 + 1))[:height, :width]
+    raw = b"".join(b"\0" + image[y][passes[y] == n].tobytes()
+                   for n in range(1, 8) for y in range(height) if (passes[y] == n).any())
+    assert decode_png(png_of(raw, width, height, 8, 0, interlace=1)) == (width, height, 1, image.tobytes())
+
+
+def test_palette_of_broken_length_is_undecodable():
+    broken = _chunk(b"PLTE", b"\1\2\3\4")
+    with pytest.raises(PngError):
+        decode_png(png_of(b"\0\0", 1, 1, 8, 3, extra=broken))
+
+
+def test_each_file_is_decoded_once(spark):
+    files = spark.createDataFrame([], "path string, modificationTime timestamp, length bigint, content binary")
+    plan = decode_files(files).where("error is null").select("path", "data")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_decode_files_and_records(spark):
