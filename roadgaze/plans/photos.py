@@ -151,7 +151,9 @@ def photo_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable images per collection and label, and their share of the collection."""
-    images = labeled_images(distinct_images(photos(spark, tables_dir))).where(F.col("width") > 0)
+    # An image may be listed both with and without pixels, so rows without any go first.
+    decodable = flatten_images(photos(spark, tables_dir)).where(F.col("width") > 0)
+    images = labeled_images(decodable.select("origin").distinct())
     counts = images.groupBy("collection", "label").agg(F.count(F.lit(1)).alias("images"))
     # The grouped counts hold at most (classes + 1) rows per collection.
     share = F.col("images") / F.sum("images").over(Window.partitionBy("collection"))
@@ -255,11 +257,11 @@ def daily_counts_of(decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("error").isNotNull()).alias("undecodable"))
 
 
-def class_record_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(records, rejected)`` from decoded files.
+def checked_records(decoded: DataFrame) -> DataFrame:
+    """``path, folder, label, name, width, height, pixels, line, reason`` for every decoded file.
 
-    records: ``path, folder, label, name, width, height, pixels, line``; rejected:
-    ``path, reason`` for files that do not decode, lack a class folder or have a bad name.
+    ``reason`` tells why a file gives no record: it does not decode, lacks a class folder or has
+    a bad name. Such a file has neither pixels nor a line.
     """
     parts = file_parts(F.col("path"))
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
@@ -268,9 +270,13 @@ def class_record_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = decoded.select("path", "width", "height", "n_channels", "data",
                              parts["folder"].alias("folder"), parts["label"].alias("label"),
                              parts["name"].alias("name"), reason.alias("reason"))
-    good = checked.where(F.col("reason").isNull()).withColumn(
-        "pixels", gray_pixels(F.col("data"), F.col("n_channels")))
-    records = good.select("path", "folder", "label", "name", "width", "height", "pixels",
-                          record_line(F.col("label"), F.col("name"), F.col("pixels")).alias("line"))
-    rejected = checked.where(F.col("reason").isNotNull()).select("path", "reason")
-    return records, rejected
+    usable = F.when(F.col("reason").isNull(), F.col("data"))
+    gray = checked.withColumn("pixels", gray_pixels(usable, F.col("n_channels")))
+    line = F.when(F.col("pixels").isNotNull(), record_line(F.col("label"), F.col("name"), F.col("pixels")))
+    return gray.select("path", "folder", "label", "name", "width", "height", "pixels", line.alias("line"), "reason")
+
+
+def class_record_rows(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(records, rejected)`` from checked records: those without a reason, and ``path, reason`` of the rest."""
+    return (checked.where(F.col("reason").isNull()).drop("reason"),
+            checked.where(F.col("reason").isNotNull()).select("path", "reason"))

@@ -24,7 +24,7 @@ from roadgaze.functions.predictions import is_correct, parsed_prediction_columns
 from roadgaze.functions.records import DEFAULT_WIDTH, record_prefix, record_set, with_parsed_records
 from roadgaze.operators import naive_bayes as nb
 from roadgaze.operators.split import apply_cutoffs, split_cutoffs
-from roadgaze.plans.photos import class_record_rows
+from roadgaze.plans.photos import checked_records, class_record_rows
 from roadgaze.plans.records import checked_rows
 from roadgaze.session import path_exists
 from roadgaze.sources.images import decode_files
@@ -65,17 +65,15 @@ def refuse_foreign_folder(spark: SparkSession, out_dir: str) -> None:
 def run_photo_ingest(spark: SparkSession, files: DataFrame, out_dir: str, continuous: bool = False):
     """Decode landed files once, convert to gray record lines and write them per class folder.
 
-    Writes ``records`` (Parquet rows), ``lines`` (text, one folder per ``<folder>_orig``) and
-    ``quarantine`` (``path, reason``).
+    Writes ``records`` (Parquet rows, with the reason for files that give none), and from them
+    ``lines`` (text, one folder per ``<folder>_orig``) and ``quarantine`` (``path, reason``).
     """
     refuse_foreign_folder(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_files(batch)
-        records, rejected = class_record_rows(decoded)
         rec_path = _batch_path(f"{out_dir}/records", batch_id)
-        records.write.mode("overwrite").parquet(rec_path)
-        saved = spark.read.parquet(rec_path)
+        checked_records(decode_files(batch)).write.mode("overwrite").parquet(rec_path)
+        saved, rejected = class_record_rows(spark.read.parquet(rec_path))
         saved_lines = saved.select(F.concat("folder", F.lit("_orig")).alias("target"), "line", "path")
         _write_lines_overwrite(saved_lines, _batch_path(f"{out_dir}/lines", batch_id))
         rejected.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/quarantine", batch_id))
@@ -91,7 +89,8 @@ def _write_lines_overwrite(lines: DataFrame, path: str) -> None:
 
 
 def read_photo_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/records").drop("batch_id")
+    records, _ = class_record_rows(spark.read.parquet(f"{out_dir}/records").drop("batch_id"))
+    return records
 
 
 # -- scoring new photos ------------------------------------------------------------------

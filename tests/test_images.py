@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadgaze.functions.paths import origin_parts
 from roadgaze.functions.pixels import gray_array, gray_bytes, resized
 from roadgaze.functions.png import PngError, decode_png
-from roadgaze.plans.photos import class_record_rows, image_scan_of, photo_failure_reason
+from roadgaze.plans.photos import checked_records, class_record_rows, image_scan_of, photo_failure_reason
 from roadgaze.sources.images import decode_files
 
 
@@ -182,7 +182,7 @@ def test_decode_files_and_records(spark):
         [(p, None, len(c), bytearray(c)) for p, c in files],
         "path string, modificationTime timestamp, length bigint, content binary")
     decoded = decode_files(df)
-    records, rejected = class_record_rows(decoded)
+    records, rejected = class_record_rows(checked_records(decoded))
     rec = {r.path: r for r in records.collect()}
     assert list(rec) == ["file:/landing/b1/c3/g x+y.png"]
     row = rec["file:/landing/b1/c3/g x+y.png"]

@@ -10,7 +10,7 @@ from conftest import normal_rows, spark_rows
 from roadgaze.functions.records import DEFAULT_WIDTH
 from roadgaze.operators import naive_bayes as nb
 from roadgaze.plans.naive_bayes import nb_rows
-from roadgaze.plans.photos import class_record_rows
+from roadgaze.plans.photos import checked_records, class_record_rows
 from roadgaze.plans.predictions import parse_prediction_lines, run_accuracy
 from roadgaze.sources.images import decode_files
 from roadgaze.sources.tables import read_table, stream_table
@@ -76,7 +76,7 @@ def test_photo_ingest_resumes_without_lost_or_doubled_rows(spark, sf001):
     landing, target, second = land_in_two_batches(spark, sf001, "photo_files", "modificationTime")
     out = run_twice(spark, landing, target, second, "photo_files",
                     lambda s, o: jobs.run_photo_ingest(spark, s, o))
-    records, _ = class_record_rows(decode_files(read_table(spark, sf001, "photo_files")))
+    records, _ = class_record_rows(checked_records(decode_files(read_table(spark, sf001, "photo_files"))))
     got = jobs.read_photo_records(spark, out)
     assert got.count() == got.select("path").distinct().count()
     assert normal_rows([tuple(r) for r in got.select(*records.columns).collect()]) == spark_rows(records)
