@@ -6,8 +6,9 @@ the span of the new turn. Where it doesn't begin with the one before, the templa
 and the conversation gets no loss mask, because its earlier spans don't hold. Two made-up texts in the
 place of a turn's own show where in the span the template puts the text.
 
-Rendering every prefix takes time that grows with the square of the number of turns. A conversation
-becomes one string, so all its turns are held by one task.
+Rendering every prefix copies text that grows with the square of the number of turns. Costly work on a
+turn, such as escaping, is therefore done once for each turn, before any rendering. A conversation becomes
+one string, so all its turns are held by one task.
 
 Defined cases: null roles and texts are empty. Turns are ordered by number, null first, then by role
 and text; repeated rows are turns of their own.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 Turns = list[tuple[str, str]]
 Template = Callable[[Turns], str]
+Preparation = Callable[[str, str], tuple[str, str]]
 
 HEADER, END = "###", "</turn>"
 
@@ -42,20 +44,32 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def escaped_turn(role: str, text: str) -> tuple[str, str]:
+    """Role and text as ``marked_turns`` needs them; a colon ends the role there."""
+    return escape(role).replace(":", r"\:"), escape(text)
+
+
 def marked_turns(turns: Turns) -> str:
-    """A template that puts each turn between a header with its role and an end mark."""
-    return "".join(f"{HEADER} {escape(role).replace(':', chr(92) + ':')}:\n{escape(text)}\n{END}\n" for role, text in turns)
+    """A template that puts each escaped turn between a header with its role and an end mark."""
+    return "".join([f"{HEADER} {role}:\n{text}\n{END}\n" for role, text in turns])
 
 
 def read_marked_turns(formatted: str) -> Turns:
-    """The turns that ``marked_turns`` has written."""
+    """The turns that ``marked_turns`` has written, as they were before ``escaped_turn``."""
     turns = re.findall(rf"(?s){HEADER} ((?:\\.|[^\\:])*):\n(.*?)\n{END}\n", formatted)
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
 def _shared(a: str, b: str) -> int:
     """Length of the common beginning."""
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    same, end = 0, min(len(a), len(b))
+    while same < end:
+        middle = (same + end + 1) // 2
+        if a[same:middle] == b[same:middle]:
+            same = middle
+        else:
+            end = middle - 1
+    return same
 
 
 def locate_turns(turns: Turns, template: Template) -> tuple[str, list[tuple[int, int, int, int]], int | None]:
@@ -75,11 +89,13 @@ def locate_turns(turns: Turns, template: Template) -> tuple[str, list[tuple[int,
     return done, spans, rewritten
 
 
-def format_conversations(rows: DataFrame, template: Template = marked_turns, learned_role: str = "assistant", key: str = "conv_id",
-                         turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+def format_conversations(rows: DataFrame, template: Template = marked_turns, prepare: Preparation = escaped_turn,
+                         learned_role: str = "assistant", key: str = "conv_id", turn: str = "turn", role: str = "role",
+                         text: str = "text") -> DataFrame:
     """One row for each conversation: ``key``, ``formatted``, ``turn_spans``, ``loss_spans`` and ``rewritten_at``.
 
-    Spans are in characters. Those of the loss mask hold the texts of ``learned_role``.
+    ``prepare`` changes each role and text once, before ``template`` renders them over and over.
+    Spans are in characters. Those of the loss mask hold the texts of ``learned_role``, as prepared.
     """
     span = "struct<start: int, end: int>"
     empty = F.lit("")
@@ -89,7 +105,7 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
         rows = []
         for conversation in conversations.to_pylist():
             turns = [(t["role"], t["text"]) for t in conversation]
-            formatted, spans, rewritten = locate_turns(turns, template)
+            formatted, spans, rewritten = locate_turns([prepare(*t) for t in turns], template)
             learned = [s for s, (name, _) in zip(spans, turns) if name == learned_role and rewritten is None]
             rows.append({"formatted": formatted, "turn_spans": [{"start": s[0], "end": s[1]} for s in spans],
                          "loss_spans": [{"start": s[2], "end": s[3]} for s in learned], "rewritten_at": rewritten})
