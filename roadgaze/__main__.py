@@ -9,6 +9,7 @@ Without ``--out`` the first rows are printed; with it the result is written as P
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from roadgaze.plans import embeddings, models, naive_bayes, photo_models, photos, predictions, records
 from roadgaze.session import build_session
@@ -31,12 +32,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; omit inside spark-submit")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for checkpoints and outputs")
     parser.add_argument("--out", default=None, help="write the result here as Parquet")
+    parser.add_argument("--run-dir", default=None, help="run folder of a streaming job; name an earlier one to resume it")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = build_session(args.master or "local[*]") if args.master else build_session_from_submit()
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = JOBS[args.job](spark, args.tables_dir)
+    job = JOBS[args.job]
+    if args.run_dir and "run_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no run folder")
+    result = job(spark, args.tables_dir, **({"run_dir": args.run_dir} if args.run_dir else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

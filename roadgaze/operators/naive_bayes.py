@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SMOOTHING = 1.0
@@ -82,6 +82,18 @@ def fit_naive_bayes(train: DataFrame, label: str = "label", features: str = "fea
     return FittedNaiveBayes(model, labels)
 
 
+def save_model(fitted: FittedNaiveBayes, spark: SparkSession, path: str) -> None:
+    """Save the model, then its labels, so that a complete ``labels`` folder stands for a complete model."""
+    fitted.model.write().overwrite().save(f"{path}/model")
+    labels = spark.createDataFrame([(float(x),) for x in fitted.labels], "label double")
+    labels.write.mode("overwrite").parquet(f"{path}/labels")
+
+
+def load_model(spark: SparkSession, path: str) -> FittedNaiveBayes:
+    labels = sorted(r[0] for r in spark.read.parquet(f"{path}/labels").collect())
+    return FittedNaiveBayes(NaiveBayesModel.load(f"{path}/model"), labels)
+
+
 def score(fitted: FittedNaiveBayes, rows: DataFrame, features: str = "features",
           keep: list[str] | None = None, with_scores: bool = False) -> DataFrame:
     """Predict a label for each row; optionally keep the per-class ``scores`` array."""

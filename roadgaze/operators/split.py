@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgaze.operators.ranking import group_positions
-from roadgaze.session import broadcast_within
+from roadgaze.session import broadcast_within, reliable_checkpoint
 
 TRAIN_NUMERATOR = 3
 TRAIN_DENOMINATOR = 4
@@ -64,3 +64,17 @@ def with_split(df: DataFrame, group: str, order: str, partitions: int | None = N
     Only the cut-off keys (one per group) travel to the full rows.
     """
     return apply_cutoffs(df, split_cutoffs(df, group, order, partitions), group, order)
+
+
+def with_fold(df: DataFrame, group: str, order: str, folds: int = 4, partitions: int | None = None) -> DataFrame:
+    """Add ``fold``: the row at position ``i`` of its group's ``n`` rows is in fold ``ceil(folds * i / n)``.
+
+    As for the split, only the last key of each fold travels to the full rows.
+    """
+    pos = group_positions(df, group, order, partitions)
+    last = [F.max(F.when(F.col("position") * folds <= F.col("group_size") * k, F.col(order))).alias(f"_last{k}")
+            for k in range(1, folds)]
+    side = broadcast_within(reliable_checkpoint(pos.groupBy(F.col(group).alias("_fold_group")).agg(*last)))
+    passed = [F.coalesce(F.col(order) > F.col(f"_last{k}"), F.lit(True)).cast("int") for k in range(1, folds)]
+    joined = df.join(side, df[group].eqNullSafe(side["_fold_group"]), "left")
+    return joined.withColumn("fold", sum(passed, F.lit(1))).drop(*side.columns)

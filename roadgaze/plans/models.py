@@ -7,6 +7,8 @@ as ``(prediction,label)`` lines and its rejected lines with reasons in a new run
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,19 @@ from roadgaze.functions.predictions import is_correct
 from roadgaze.functions.records import DEFAULT_WIDTH
 from roadgaze.operators import classifiers as clf
 from roadgaze.operators import naive_bayes as nb
+from roadgaze.operators.split import with_fold
 from roadgaze.plans.naive_bayes import prediction_lines_of
-from roadgaze.plans.records import record_lines, training_rows
+from roadgaze.plans.records import (
+    checked_lines,
+    checked_rows,
+    record_lines,
+    split_targets_of,
+    training_rows,
+    write_split_files,
+)
 from roadgaze.session import new_run_dir
 from roadgaze.sources.sinks import write_lines, write_table
+from roadgaze.sources.text import read_targets
 
 OUTPUT_FOLDERS = {"NB": "NBOutput", "LR": "LROutput", "DT": "DTOutput", "RF": "RFOutput"}
 
@@ -120,30 +131,87 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str, width: int =
         Window.partitionBy().orderBy(F.col("importance").desc(), F.col("feature"))))
 
 
-def _score_all(spark: SparkSession, lines: DataFrame, width: int) -> DataFrame:
-    """Test rows with ``NB``, ``LR``, ``DT`` and ``RF`` prediction columns, models fit on one split."""
-    train, test, _ = model_rows(lines, width, allow_negative=False)
+def score_with_all(train: DataFrame, test: DataFrame, keep: list[str], key: str = "line_id") -> DataFrame:
+    """``keep`` columns of the test rows with ``NB``, ``LR``, ``DT`` and ``RF`` predictions of models fit on ``train``."""
     fitted_nb = nb.fit_naive_bayes(train)
-    models = {kind: clf.fit(kind, train) for kind in ("LR", "DT", "RF")}
-    scored = nb.score(fitted_nb, test, keep=["line_id", "label", "features"]).withColumnRenamed("prediction", "NB")
+    models = {kind: clf.fit(kind, train, key) for kind in ("LR", "DT", "RF")}
+    scored = nb.score(fitted_nb, test, keep=[*keep, "features"]).withColumnRenamed("prediction", "NB")
     for kind, model in models.items():
         scored = clf.predict(model, scored, keep=[c for c in scored.columns if c != "features"], prefix=kind)
         scored = scored.withColumnRenamed(f"{kind}prediction", kind)
     return scored.drop("features")
 
 
-def all_models_accuracy(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """All four models fit on the same train split; hold-out accuracy of each, side by side."""
-    scored = _score_all(spark, record_lines(spark, tables_dir), width)
-    kinds = ["NB", "LR", "DT", "RF"]
-    long = scored.select("label", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("model"), F.col(k).alias("prediction")) for k in kinds])).alias("m"))
-    out = long.groupBy(F.col("m.model").alias("model")).agg(
+def _score_all(spark: SparkSession, lines: DataFrame, width: int) -> DataFrame:
+    train, test, _ = model_rows(lines, width, allow_negative=False)
+    return score_with_all(train, test, ["line_id", "label"])
+
+
+def accuracy_of_all(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """``model, keys, test_rows, correct, accuracy`` from rows of ``score_with_all``."""
+    long = scored.select(*keys, "label", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("model"), F.col(k).alias("prediction")) for k in OUTPUT_FOLDERS])).alias("m"))
+    out = long.groupBy(F.col("m.model").alias("model"), *keys).agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(is_correct(F.col("m.prediction"), F.col("label"))).alias("correct"))
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("test_rows")))
 
 
+def all_models_accuracy(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """All four models fit on the same train split; hold-out accuracy of each, side by side."""
+    return accuracy_of_all(_score_all(spark, record_lines(spark, tables_dir), width), [])
+
+
+def cross_validated_accuracy(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH, folds: int = 4) -> DataFrame:
+    """Accuracy of each model on each fold of every record file, fit on the other folds.
+
+    It shows whether the accuracy depends on which part of the files is held out.
+    """
+    lines = with_fold(record_lines(spark, tables_dir), "file", "line_id", folds)
+    checked = write_table(checked_lines(lines, width), new_run_dir(spark, "folds"))
+    rows = checked.where(F.col("reason").isNull())
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}  # one row per fold
+    found = []
+    for fold in range(1, folds + 1):
+        here = F.col("fold") == fold
+        if sizes.get(fold) and sum(sizes.values()) > sizes[fold]:
+            found.append(accuracy_of_all(score_with_all(rows.where(~here), rows.where(here), ["fold", "label"]), ["fold"]))
+        else:  # nothing to score, or nothing to learn from
+            correct = 0 if sum(sizes.values()) else None
+            empty = [(kind, fold, sizes.get(fold, 0), None if sizes.get(fold) else correct, None) for kind in OUTPUT_FOLDERS]
+            found.append(spark.createDataFrame(empty, "model string, fold int, test_rows long, correct long, accuracy double"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def run_on_files(spark: SparkSession, train_paths: str | list[str], test_paths: str | list[str],
+                 width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Fit every model on the lines of given train files and report its accuracy on each given test file.
+
+    The files are folders as the split export writes them. Each model's pairs go to a new run folder of
+    its own, and rejected lines with file and reason to another.
+    """
+    sides = [read_targets(spark, paths).withColumn("split", F.lit(split))
+             for split, paths in (("train", train_paths), ("test", test_paths))]
+    rows, rejected = checked_rows(sides[0].unionByName(sides[1]), width)
+    write_table(rejected, new_run_dir(spark, "rejected_lines"))
+    # Line ids are unique within a file only.
+    rows = rows.withColumn("key", F.concat_ws(":", "file", "line_id"))
+    scored = score_with_all(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"),
+                            ["file", "line_id", "label"], key="key")
+    saved = write_table(scored, new_run_dir(spark, "test_scores"))
+    for kind, folder in OUTPUT_FOLDERS.items():
+        pairs = prediction_lines_of(saved.select("line_id", F.col(kind).alias("prediction"), "label"))
+        write_lines(pairs, new_run_dir(spark, folder))
+    return accuracy_of_all(saved, ["file"])
+
+
+def train_test_files_job(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Write the record lines to train and test files, then train and score from these files alone."""
+    split = f"{new_run_dir(spark, 'split_files')}/split"
+    write_split_files(split_targets_of(record_lines(spark, tables_dir)), split)
+    return run_on_files(spark, f"{split}/target=*_train", f"{split}/target=*_test", width)
+
+
 def model_agreement(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Per test line, the four models' predictions and how many of them equal the label."""
     scored = _score_all(spark, record_lines(spark, tables_dir), width)

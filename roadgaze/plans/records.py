@@ -21,7 +21,7 @@ from roadgaze.functions.records import (
 )
 from roadgaze.operators.ranking import group_positions
 from roadgaze.operators.split import split_labels, train_count, with_split
-from roadgaze.session import new_run_dir, reliable_checkpoint
+from roadgaze.session import new_run_dir
 from roadgaze.sources.sinks import write_table, write_text_by_target
 from roadgaze.sources.tables import read_table
 
@@ -67,23 +67,28 @@ def training_rows(lines: DataFrame, width: int = DEFAULT_WIDTH, allow_negative:
     return checked_rows(with_split(lines, "file", "line_id"), width, allow_negative, num_classes)
 
 
-def checked_rows(split: DataFrame, width: int = DEFAULT_WIDTH, allow_negative: bool = False,
-                 num_classes: int = NUM_CLASSES, keep: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Parse and check lines that already carry ``split``; see ``training_rows``.
-
-    ``keep=False`` skips the checkpoint, for streams.
-    """
-    parsed = parse_records(split, num_classes=num_classes)
+def checked_lines(lines: DataFrame, width: int = DEFAULT_WIDTH, allow_negative: bool = False,
+                  num_classes: int = NUM_CLASSES) -> DataFrame:
+    """``lines`` parsed, without their text, and the ``reason`` why a line can't train; such lines have no features."""
+    parsed = parse_records(lines, num_classes=num_classes)
     reason = F.col("reason")
     if allow_negative:
         reason = F.when(reason != "negative", reason)
     reason = F.coalesce(reason, F.when(F.size("features") != width, F.lit("width")))
-    # Fitting, label listing, scoring and the quarantine all read the parsed lines, so they are
-    # parsed once and written to the shared checkpoint folder; that copy survives lost
-    # executors and is cleaned up once no DataFrame refers to it.
-    checked = parsed.select("line_id", "file", "split", "name", "label", "features", reason.alias("reason"))
-    if keep:
-        checked = reliable_checkpoint(checked)
+    others = [c for c in lines.columns if c != "value"]
+    return parsed.select(*others, "name", "label", F.when(reason.isNull(), F.col("features")).alias("features"),
+                         reason.alias("reason"))
+
+
+def checked_rows(split: DataFrame, width: int = DEFAULT_WIDTH, allow_negative: bool = False,
+                 num_classes: int = NUM_CLASSES) -> tuple[DataFrame, DataFrame]:
+    """Parse and check lines that already carry ``split``; see ``training_rows``.
+
+    Fitting, label listing, scoring and the quarantine all read the parsed lines, so they are parsed
+    once and stored as Parquet, from which each reads only its columns.
+    """
+    checked = write_table(checked_lines(split, width, allow_negative, num_classes),
+                          new_run_dir(split.sparkSession, "parsed_lines"))
     rows = checked.where(F.col("reason").isNull()).drop("reason")
     rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "file", "reason")
     return rows, rejected

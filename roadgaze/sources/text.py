@@ -28,3 +28,17 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     side = broadcast_within(starts)
     return raw.join(side, ["file", "block_start"]).select(
         (F.col("block_start") + F.col("_seq") - F.col("_first")).alias("line_id"), "file", "value")
+
+
+def read_targets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``line_id, file, value`` of files written by target: ``file`` is the target, however many parts hold it.
+
+    Part files of a target hold its lines in the order of their names, so ids count on from part to part
+    in the upper bits.
+    """
+    lines = read_text_lines(spark, paths)
+    escaped = F.replace(F.regexp_extract("file", "/target=([^/]*)/[^/]*$", 1), F.lit("+"), F.lit("%2B"))
+    # The path is an encoded URI, and the folder name in it is escaped once more.
+    target = F.url_decode(F.replace(F.url_decode(escaped), F.lit("+"), F.lit("%2B")))
+    part = F.regexp_extract("file", "/part-([0-9]+)[^/]*$", 1).cast("long")
+    return lines.select((F.shiftleft(part, 44) + F.col("line_id")).alias("line_id"), target.alias("file"), "value")

@@ -23,11 +23,13 @@ from roadgaze.functions.pixels import gray_pixels
 from roadgaze.functions.predictions import is_correct, parsed_prediction_columns, run_folder
 from roadgaze.functions.records import DEFAULT_WIDTH, record_prefix, record_set, with_parsed_records
 from roadgaze.operators import naive_bayes as nb
-from roadgaze.operators.split import apply_cutoffs, split_cutoffs
+from roadgaze.operators.ranking import group_positions
+from roadgaze.operators.split import apply_cutoffs, train_count
 from roadgaze.plans.photos import checked_records, class_record_rows
-from roadgaze.plans.records import checked_rows
-from roadgaze.session import path_exists
+from roadgaze.plans.records import checked_lines
+from roadgaze.session import path_exists, reliable_checkpoint
 from roadgaze.sources.images import decode_files
+from roadgaze.streaming.versions import VersionedTable
 
 CHECKPOINT = "_checkpoint"
 
@@ -97,7 +99,7 @@ def read_photo_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_photo_scoring(spark: SparkSession, files: DataFrame, fitted: nb.FittedNaiveBayes, out_dir: str,
                       size: tuple[int, int] = (32, 24), continuous: bool = False):
-    """Score each landed file of the model's size with a model fitted once for this run."""
+    """Score each landed file of the model's size with one fitted model."""
     refuse_foreign_folder(spark, out_dir)
     tw, th = size
 
@@ -143,30 +145,45 @@ def read_accuracy_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- naive Bayes counts kept current -----------------------------------------------------
 
-def run_nb_counts(spark: SparkSession, lines: DataFrame, cutoffs: DataFrame, out_dir: str,
+def run_nb_counts(spark: SparkSession, lines: DataFrame, out_dir: str,
                   width: int = DEFAULT_WIDTH, continuous: bool = False):
-    """Accumulate per-label row counts and feature sums of train lines in streaming state.
+    """Accumulate per-label row counts and feature sums of train lines as record files grow.
 
-    ``cutoffs`` (from ``split_cutoffs`` over the whole record table) decide which lines train.
+    The first 75% of a file's lines train, so a growing file moves lines from test to train. Each batch
+    adds its lines to those still on the test side, stores them parsed in ``open`` with their new
+    split, and adds the ones that now train to ``counts``; later batches don't read these again.
+    ``trained`` holds the number of trained lines per file. A file's lines must arrive in line order.
     """
     refuse_foreign_folder(spark, out_dir)
-    split = apply_cutoffs(lines, cutoffs, "file", "line_id")
-    rows, _ = checked_rows(split, width=width, allow_negative=False, keep=False)
-    counts = nb.class_counts(rows.where(F.col("split") == "train"))
+    counts, lines_open, trained = (VersionedTable(spark, f"{out_dir}/{name}") for name in ("counts", "open", "trained"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/counts", batch_id))
+        # Counts are written last, so a version of them stands for all three tables.
+        before = counts.latest(before=batch_id)
+        rows = checked_lines(batch, width).select("file", "line_id", "label", "features")
+        keys = batch.select("file", "line_id")
+        done = keys.limit(0).select("file", F.lit(0).cast("long").alias("trained"))
+        if before is not None:
+            waiting = lines_open.read(before).where(F.col("split") == "test").drop("split")
+            rows, keys, done = rows.unionByName(waiting), keys.unionByName(waiting.select("file", "line_id")), trained.read(before)
+
+        sizes = keys.groupBy("file").agg(F.count(F.lit(1)).alias("open")).join(done.select("file", "trained"), "file", "full").select(
+            "file", F.coalesce("open", F.lit(0)).alias("open"), F.coalesce("trained", F.lit(0)).alias("before"))
+        trained.write(sizes.select("file", "before", train_count(F.col("open") + F.col("before")).alias("trained")), batch_id)
+        moved = trained.read(batch_id).select("file", (F.col("trained") - F.col("before")).alias("moved"))
+        cutoffs = group_positions(keys, "file", "line_id").join(moved, "file").where(F.col("position") == F.col("moved")).select(
+            F.col("file").alias("_cut_group"), F.col("line_id").alias("_cutoff"))
+        lines_open.write(apply_cutoffs(rows, reliable_checkpoint(cutoffs), "file", "line_id"), batch_id)
+        new = nb.class_counts(lines_open.read(batch_id).where((F.col("split") == "train") & F.col("features").isNotNull()))
+        if before is not None:
+            new = new.unionByName(counts.read(before)).groupBy("label", "feature").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        counts.write(new, batch_id)
 
-    return _start(counts, out_dir, handle, mode="complete", continuous=continuous)
+    return _start(lines, out_dir, handle, continuous=continuous)
 
 
 def read_nb_parameters(spark: SparkSession, out_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    return nb.log_parameters(_latest_snapshot(spark, f"{out_dir}/counts"), width)
-
-
-def nb_cutoffs(lines: DataFrame) -> DataFrame:
-    """Train/test cut-offs of every record file of a static record table."""
-    return split_cutoffs(lines, "file", "line_id")
+    return nb.log_parameters(VersionedTable(spark, f"{out_dir}/counts").read(), width)
 
 
 # -- latest record per set, class and name -----------------------------------------------
@@ -174,14 +191,16 @@ def nb_cutoffs(lines: DataFrame) -> DataFrame:
 def run_record_upsert(spark: SparkSession, lines: DataFrame, out_dir: str, continuous: bool = False):
     """Merge valid record lines into a table keyed by ``set, prefix, name`` (latest line wins).
 
-    Each micro-batch keeps its newest line per key and lands as one version folder; reading
-    the table takes the newest line per key over all versions, so replaying a batch, or
-    applying the same lines twice, changes nothing.
+    Each micro-batch merges its newest line per key into the version before it and stores the
+    result as the table's new version, with one row per key. Replaying a batch, or applying the
+    same lines twice, changes nothing.
     """
     refuse_foreign_folder(spark, out_dir)
+    table = VersionedTable(spark, f"{out_dir}/table")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest_of_batch(batch).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/table", batch_id))
+        before, new = table.latest(before=batch_id), latest_of_batch(batch)
+        table.write(new if before is None else latest_per_key(new.unionByName(table.read(before))), batch_id)
 
     return _start(lines, out_dir, handle, continuous=continuous)
 
@@ -201,4 +220,4 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def read_record_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(f"{out_dir}/table").drop("batch_id"))
+    return VersionedTable(spark, f"{out_dir}/table").read()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import normal_rows, spark_rows
@@ -14,7 +16,7 @@ from roadgaze.plans.photos import checked_records, class_record_rows
 from roadgaze.plans.predictions import parse_prediction_lines, run_accuracy
 from roadgaze.sources.images import decode_files
 from roadgaze.sources.tables import read_table, stream_table
-from roadgaze.streaming import jobs
+from roadgaze.streaming import jobs, queries
 
 
 def land_in_two_batches(spark, tables_dir, name, order):
@@ -49,12 +51,15 @@ def test_accuracy_totals_resume_without_double_counting(spark, sf001):
     assert spark_rows(jobs.read_accuracy_totals(spark, out)) == spark_rows(expected)
 
 
-def test_nb_counts_resume_to_the_batch_parameters(spark, sf001):
+def test_nb_counts_of_growing_files_equal_the_batch_parameters(spark, sf001):
     lines = read_table(spark, sf001, "record_lines")
-    cutoffs = jobs.nb_cutoffs(lines)
-    landing, target, second = land_in_two_batches(spark, sf001, "record_lines", "line_id")
-    out = run_twice(spark, landing, target, second, "record_lines",
-                    lambda s, o: jobs.run_nb_counts(spark, s, cutoffs, o))
+    place = F.percent_rank().over(Window.partitionBy("file").orderBy("line_id"))
+    third = lines.withColumn("third", F.least(F.floor(place * 3), F.lit(2)))
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = f"{landing}/job"
+    for k in range(3):  # every file grows twice, with a stop before each time
+        third.where(F.col("third") == k).drop("third").write.mode("append").parquet(f"{landing}/record_lines.parquet")
+        jobs.run_nb_counts(spark, stream_table(spark, landing, "record_lines"), out)
     train, _, _ = nb_rows(lines)
     expected = nb.log_parameters(nb.class_counts(train), DEFAULT_WIDTH)
     assert spark_rows(jobs.read_nb_parameters(spark, out)) == spark_rows(expected)
@@ -72,6 +77,26 @@ def test_record_upsert_is_idempotent(spark, sf001):
     assert spark_rows(jobs.read_record_table(spark, out)) == spark_rows(jobs.read_record_table(spark, once))
 
 
+def test_record_upsert_stores_each_key_once_and_ignores_unfinished_versions(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = f"{landing}/job"
+    for line_id in (1, 2, 3):
+        row = (line_id, "records/a/c1_orig", f"1,same.png,{line_id} 0")
+        spark.createDataFrame([row], "line_id long, file string, value string").write.mode("append").parquet(f"{landing}/record_lines.parquet")
+        jobs.run_record_upsert(spark, stream_table(spark, landing, "record_lines"), out)
+    spark.range(1).write.parquet(f"{out}/table/batch_id=9")
+    os.remove(f"{out}/table/batch_id=9/_SUCCESS")  # as a job stopped while writing leaves it
+    assert [(r.line_id, r.features) for r in jobs.read_record_table(spark, out).collect()] == [(3, [3.0, 0.0])]
+
+
+def test_named_run_folders_resume(spark, sf001):
+    runs = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for job in (queries.stream_photo_ingest, queries.stream_score_new_photos, queries.stream_accuracy_by_run,
+                queries.incremental_nb_update, queries.record_table_upsert):
+        first, again = (spark_rows(job(spark, sf001, run_dir=f"{runs}/{job.__name__}")) for _ in range(2))
+        assert first and first == again, job.__name__
+
+
 def test_photo_ingest_resumes_without_lost_or_doubled_rows(spark, sf001):
     landing, target, second = land_in_two_batches(spark, sf001, "photo_files", "modificationTime")
     out = run_twice(spark, landing, target, second, "photo_files",
