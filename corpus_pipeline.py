@@ -14,8 +14,6 @@ from roadgaze.llm import boilerplate, bpe, decontamination, near_duplicates, tox
 from roadgaze.session import new_run_dir
 from roadgaze.sources.sinks import write_table
 
-#: Pages that share more of their lines are versions of one text, which the next stage settles.
-MAX_LOST_LINES = 0.5
 #: Executors still hold memory of the stages before, so blocks are small.
 TOKEN_BLOCK_CHARS = 2_000_000
 
@@ -25,7 +23,11 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return boilerplate.drop_boilerplate(docs, max_loss=MAX_LOST_LINES)
+    """Every page without the lines that its source repeats.
+
+    Near-duplicates count as one page, so that edited copies keep the text that the next stage compares.
+    """
+    return boilerplate.drop_boilerplate(docs, versions=near_duplicates.text_versions(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,11 +29,22 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(pages: DataFrame, text: str = "text", site: str = "source",
-                      max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Site, line hash, and the number of the site's pages with that line, for each line over ``max_ratio``."""
+def _count_versions_once(whole: DataFrame, versions: DataFrame) -> DataFrame:
+    """``whole`` with the class of a page in place of its text hash, where ``versions`` has one."""
+    known = broadcast_within(reliable_checkpoint(versions.select(F.col("text_hash").alias("page"), "version_of")))
+    return whole.join(known, "page", "left").select("site", F.coalesce("version_of", "page").alias("page"), "text")
+
+
+def boilerplate_lines(pages: DataFrame, text: str = "text", site: str = "source", max_ratio: float = MAX_RATIO,
+                      min_pages: int = MIN_PAGES, versions: DataFrame | None = None) -> DataFrame:
+    """Site, line hash, and the number of the site's pages with that line, for each line over ``max_ratio``.
+
+    ``versions`` (``text_hash``, ``version_of``) names the texts that are versions of each other and count as one page.
+    """
     whole = pages.where(F.col(text).isNotNull()).select(
         F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
+    if versions is not None:
+        whole = _count_versions_once(whole, versions)
     totals = whole.groupBy("site", "page").agg(F.lit(1)).groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
     # Summing over pages first spreads a line that is on every page of a large site over many tasks.
     lines = whole.select("site", "page", F.explode(F.array_distinct(F.transform(
@@ -45,20 +56,16 @@ def boilerplate_lines(pages: DataFrame, text: str = "text", site: str = "source"
 
 
 def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source", max_ratio: float = MAX_RATIO,
-                     min_pages: int = MIN_PAGES, max_loss: float = 1.0) -> DataFrame:
+                     min_pages: int = MIN_PAGES, versions: DataFrame | None = None) -> DataFrame:
     """The pages with boilerplate lines taken out of ``text``; all rows and columns stay.
 
-    A page that would lose more than ``max_loss`` of its lines is left whole: where most lines are
-    shared, pages are versions of each other, which is for near-duplicate removal to settle.
+    With ``versions``, as in ``boilerplate_lines``, edited copies of a page don't turn its own lines into boilerplate.
     """
-    found = boilerplate_lines(pages, text, site, max_ratio, min_pages)
+    found = boilerplate_lines(pages, text, site, max_ratio, min_pages, versions)
     by_site = reliable_checkpoint(found.groupBy(F.col("site").alias("_site")).agg(F.collect_list("line").alias("_boilerplate")))
     joined = pages.join(broadcast_within(by_site), F.col(site).eqNullSafe(F.col("_site")), "left")
-    lines = _lines(F.col(text))
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_boilerplate", _line_hash(x)))
-    joined = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
-    few = F.size("_kept") >= (1 - max_loss) * F.size(lines)
-    clean = F.when(F.col("_kept").isNotNull() & few, F.array_join("_kept", "\n")).otherwise(F.col(text))
+    kept = F.filter(_lines(F.col(text)), lambda x: (F.trim(x) == "") | ~F.array_contains("_boilerplate", _line_hash(x)))
+    clean = F.when(F.col("_boilerplate").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col(text))
     return joined.withColumn(text, clean).select(*pages.columns)
 
 

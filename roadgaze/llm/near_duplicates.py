@@ -226,6 +226,12 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     return rows.join(groups, "root").select(F.col("id").alias(key), "class_id", "class_size")
 
 
+def text_versions(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """``text_hash`` (``xxhash64``) of every distinct text, and ``version_of``, which is equal for the texts of one class."""
+    texts = docs.select(F.lit(None).cast("long").alias("id"), F.col(text).alias("text"))
+    return _rooted(texts, "text", "id", similarity).select("text_hash", F.col("root").alias("version_of")).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """The documents without near-duplicates: of each class, the one with the smallest id stays."""
     rows = reliable_checkpoint(_rooted(docs, text, key, similarity))

@@ -12,6 +12,7 @@ import pytest
 import regex
 import tiktoken
 
+import corpus_pipeline
 from roadgaze.llm import (
     boilerplate,
     bpe,
@@ -119,6 +120,18 @@ def test_boilerplate_counts_pages_by_site(spark):
     assert boilerplate.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_pipeline_strips_menus_but_not_edited_copies(spark):
+    rnd = random.Random(8)
+    menu = [invented(rnd, 2) for _ in range(6)]
+    short = [invented(rnd, 30) for _ in range(12)]
+    body = [invented(rnd, 12) for _ in range(10)]
+    copies = ["\n".join([*body, f"edited {i}"]) for i in range(8)]
+    texts = ["\n".join([*menu, own]) for own in short] + ["\n".join([*menu, copy]) for copy in copies]
+    pages = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.strip_boilerplate(spark, pages, "").collect()}
+    assert [found[i] for i in range(len(texts))] == short + copies
+
+
 def test_pre_tokens_match_the_pattern():
     rnd, signs = random.Random(3), ["'", "'s", "'re", "'ll", " ", "  ", "\n", "a", "é", "1", "²", "!", "　", "\0", "\x1c", "日本", "😀"]
     texts = ["".join(rnd.choices(signs, k=rnd.randint(0, 12))) for _ in range(5000)]
