@@ -5,6 +5,8 @@ and then permuted by a keyed Feistel network among all valid values of its forma
 the same pseudonym in every document, however its digits are grouped, and two values never share one.
 Without the key, pseudonyms can't be turned back.
 
+A card or account number is also found between other numbers or words that look like more of its groups.
+
 Defined cases: a null text stays null. Values that fail their check stay as they are. Repeated rows
 get equal results.
 """
@@ -145,6 +147,10 @@ KINDS = {
 }
 _ANY = re.compile(r"(?<![\w.])(?:" + "|".join(f"(?P<{name}>{kind.pattern})" for name, kind in KINDS.items()) + ")")
 _DIGIT_OR_AT = re.compile("[0-9@]")
+#: Kinds written in groups, so that a match may take in what stands before or behind the number.
+_GROUPED = ("account", "card")
+# Such a number starts with four characters or more; rows of small numbers are not searched for cards.
+_FIRST_GROUP = re.compile(r"(?<![^ -])\w{4}")
 
 
 @lru_cache(maxsize=100_000)
@@ -152,17 +158,34 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
     return KINDS[kind].replace(value, key)
 
 
+def _replace_beginning(kind: str, value: str, key: bytes) -> tuple[str, str]:
+    """The longest beginning of ``value`` that passes its check, and its pseudonym; both are empty if none does.
+
+    Shorter beginnings end where a group ends.
+    """
+    old = value
+    while (new := pseudonym(kind, old, key)) == old:
+        cut = max(old.rfind(" "), old.rfind("-"))
+        if kind not in _GROUPED or cut < 4 or not _FIRST_GROUP.match(value):
+            return "", ""
+        old = old[:cut]
+    return old, new
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with pseudonyms, and the kind and place of each value replaced in the original text."""
     if not _DIGIT_OR_AT.search(text):
         return text, []
-    parts, found, done = [], [], 0
-    for match in _ANY.finditer(text):
-        new = pseudonym(match.lastgroup, match[0], key)
-        if new != match[0]:
-            parts += [text[done : match.start()], new]
-            found.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
-            done = match.end()
+    parts, found, done, at = [], [], 0, 0
+    while match := _ANY.search(text, at):
+        kind, start, at = match.lastgroup, match.start(), match.end()
+        old, new = _replace_beginning(kind, match[0], key)
+        if old:
+            parts += [text[done:start], new]
+            done = at = start + len(old)
+            found.append({"kind": kind, "start": start, "end": done})
+        elif kind in _GROUPED and (later := _FIRST_GROUP.search(text, start + 1, at)):
+            at = later.start()
     return "".join([*parts, text[done:]]), found
 
 

@@ -186,6 +186,21 @@ def test_pseudonyms_keep_formats_and_links():
     assert len({pseudonyms.permute(i, 1000, key, "t") for i in range(1000)}) == 1000
 
 
+def test_pseudonyms_of_numbers_between_others():
+    key = b"k" * 32
+    # Made-up card and account numbers, with an expiry date, a security code, a bank code or an order number beside them.
+    card, account = "4539 1488 0343 6467", "BE68 5390 0754 7034"
+    for before, value, after in [("", card, " 12/27"), ("", card, " 124"), ("12/27 ", card, ""), ("order 10023 ", card, "."), ("NO12 ", card, ""),
+                                 ("", account, " BIC"), ("", account, " KREDBEBB"), ("", account.replace(" ", ""), " BIC")]:
+        new, found = pseudonyms.pseudonymise(before + value + after, key)
+        assert [(f["start"], f["end"]) for f in found] == [(len(before), len(before + value))]
+        assert new == before + pseudonyms.pseudonymise(value, key)[0] + after and value not in new
+    both, found = pseudonyms.pseudonymise(f"{card} 124 {card}", key)
+    assert len(found) == 2 and card not in both
+    row = "10 20 30 40 50 60 70 80 91 11 21 31"
+    assert pseudonyms.pseudonymise(row, key) == (row, [])
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.example.com/en/1", "http://a.example.com/en/1?x", "http://a.net/es/", "http://b.org/x#y", "nothing", None, "http://com"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
