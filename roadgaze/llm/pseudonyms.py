@@ -7,6 +7,8 @@ Without the key, pseudonyms can't be turned back.
 
 A card or account number is also found between other numbers or words that look like more of its groups.
 
+Dates with the year last are read day first, and month first where that is no date.
+
 Defined cases: a null text stays null. Values that fail their check stay as they are. Repeated rows
 get equal results.
 """
@@ -81,24 +83,32 @@ def valid_social(number: str) -> bool:
     return area not in ("000", "666") and area[0] != "9" and group != "00" and serial != "0000"
 
 
+YEAR_FIRST, DAY_FIRST, MONTH_FIRST = (0, 1, 2), (2, 1, 0), (2, 0, 1)
+
+
 def _day(match: str) -> tuple[date, tuple[int, int, int], str] | None:
     """The day, the places of its year, month and day, and the separator."""
     sign = re.search(r"\D", match)[0]
     parts = match.split(sign)
-    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 1, 0)
-    try:
-        found = date(*(int(parts[i]) for i in order))
-    except ValueError:
-        return None
-    return (found, order, sign) if FIRST_DAY <= found.toordinal() <= LAST_DAY else None
+    for order in (YEAR_FIRST,) if len(parts[0]) == 4 else (DAY_FIRST, MONTH_FIRST):
+        try:
+            found = date(*(int(parts[i]) for i in order))
+        except ValueError:
+            continue
+        return (found, order, sign) if FIRST_DAY <= found.toordinal() <= LAST_DAY else None
+    return None
 
 
 def _new_date(text: str, key: bytes) -> str:
     day = _day(text)
     if day is None:
         return text
-    found, order, sign = day
-    new = date.fromordinal(FIRST_DAY + permute(found.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+    new, order, sign = day
+    while True:
+        new = date.fromordinal(FIRST_DAY + permute(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+        # Up to day 12, a date written month first would equal the pseudonym of one written day first.
+        if order != MONTH_FIRST or new.day > 12:
+            break
     parts = [""] * 3
     for place, part in zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}")):
         parts[place] = part

@@ -201,6 +201,16 @@ def test_pseudonyms_of_numbers_between_others():
     assert pseudonyms.pseudonymise(row, key) == (row, [])
 
 
+def test_pseudonyms_of_dates_with_the_month_first():
+    key = b"k" * 32
+    # Made-up dates.
+    new, found = pseudonyms.pseudonymise("born 12/25/1990, seen 07-31-1985, not 13/32/1990", key)
+    assert [f["kind"] for f in found] == ["date", "date"] and "12/25/1990" not in new and "07-31-1985" not in new and "13/32/1990" in new
+    written = {f"{a:02}/{b:02}/{year}" for year in range(1900, 2100) for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12}
+    valid = {d for d in written if pseudonyms._day(d)}
+    assert "12/25/1990" in valid and {pseudonyms.pseudonymise(d, key)[0] for d in valid} == valid
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.example.com/en/1", "http://a.example.com/en/1?x", "http://a.net/es/", "http://b.org/x#y", "nothing", None, "http://com"]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
