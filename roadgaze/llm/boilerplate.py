@@ -4,6 +4,9 @@ For every site, the pages that contain a line are divided by all pages of the si
 their text, so exact copies of a page are one page and don't turn its own lines into boilerplate.
 Lines are compared without the white space around them.
 
+A site of fewer pages than a line must be on otherwise loses the lines that are on most of its pages, and on two at
+least. There, near-duplicates count as one page, so that a page and its edited copy don't strip each other.
+
 Defined cases: a null text stays null and counts as no page. Pages without a site form one site.
 Blank lines stay. A page may become empty. Repeated rows stay repeated.
 """
@@ -13,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadgaze.llm.near_duplicates import text_versions
 from roadgaze.session import broadcast_within, reliable_checkpoint
 
 #: Share of a site's pages above which a line is boilerplate.
 MAX_RATIO = 0.02
-#: Pages that must have the line, so that small sites don't lose lines by chance.
+#: Pages that must have the line, so that sites don't lose lines by chance. On a site of fewer pages, most of them must.
 MIN_PAGES = 5
 
 
@@ -35,24 +39,38 @@ def _count_versions_once(whole: DataFrame, versions: DataFrame) -> DataFrame:
     return whole.join(known, "page", "left").select("site", F.coalesce("version_of", "page").alias("page"), "text")
 
 
+def _site_pages(whole: DataFrame) -> DataFrame:
+    pages = whole.groupBy("site", "page").agg(F.lit(1)).groupBy(F.col("site").alias("_site"))
+    return reliable_checkpoint(pages.agg(F.count(F.lit(1)).alias("site_pages")))
+
+
 def boilerplate_lines(pages: DataFrame, text: str = "text", site: str = "source", max_ratio: float = MAX_RATIO,
                       min_pages: int = MIN_PAGES, versions: DataFrame | None = None) -> DataFrame:
     """Site, line hash, and the number of the site's pages with that line, for each line over ``max_ratio``.
 
     ``versions`` (``text_hash``, ``version_of``) names the texts that are versions of each other and count as one page.
+    Without it, they are looked for on sites of fewer than ``min_pages`` pages only.
     """
     whole = pages.where(F.col(text).isNotNull()).select(
         F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
     if versions is not None:
         whole = _count_versions_once(whole, versions)
-    totals = whole.groupBy("site", "page").agg(F.lit(1)).groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
+    totals = _site_pages(whole)
+    if versions is None:
+        small = totals.where((F.col("site_pages") > 1) & (F.col("site_pages") < min_pages))
+        if not small.isEmpty():
+            on_small = F.col("site").eqNullSafe(F.col("_site"))
+            alone = whole.join(broadcast_within(small), on_small, "left_anti")
+            few = whole.join(broadcast_within(small), on_small, "left_semi")
+            whole = alone.unionByName(_count_versions_once(few, text_versions(few)))
+            totals = _site_pages(whole)
     # Summing over pages first spreads a line that is on every page of a large site over many tasks.
     lines = whole.select("site", "page", F.explode(F.array_distinct(F.transform(
         F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_hash))).alias("line"))
-    counts = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("line_pages")).where(F.col("line_pages") >= min_pages)
-    totals = totals.withColumnRenamed("site", "_site")
-    return counts.join(broadcast_within(reliable_checkpoint(totals)), F.col("site").eqNullSafe(F.col("_site"))).where(
-        F.col("line_pages") > max_ratio * F.col("site_pages")).select("site", "line", "line_pages", "site_pages")
+    counts = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("line_pages")).where(F.col("line_pages") >= min(2, min_pages))
+    on_most = (F.col("site_pages") < min_pages) & (2 * F.col("line_pages") > F.col("site_pages"))
+    return counts.join(broadcast_within(totals), F.col("site").eqNullSafe(F.col("_site"))).where(
+        ((F.col("line_pages") >= min_pages) | on_most) & (F.col("line_pages") > max_ratio * F.col("site_pages"))).select("site", "line", "line_pages", "site_pages")
 
 
 def drop_boilerplate(pages: DataFrame, text: str = "text", site: str = "source", max_ratio: float = MAX_RATIO,

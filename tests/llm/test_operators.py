@@ -120,6 +120,20 @@ def test_boilerplate_counts_pages_by_site(spark):
     assert boilerplate.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_boilerplate_of_small_sites(spark):
+    rnd = random.Random(9)
+    own = [invented(rnd, 40) for _ in range(12)]
+    body = "\n".join(invented(rnd, 20) for _ in range(6))
+    rows = [*((f"menu\n{own[i]}", own[i], "four") for i in range(3)), (own[3], own[3], "four"),
+            *((f"menu\n{own[i]}", own[i], None) for i in (4, 5)),
+            *((f"chance\n{own[i]}", f"chance\n{own[i]}", "shared by two of four") for i in (6, 7)), *((own[i], own[i], "shared by two of four") for i in (8, 9)),
+            *((f"{body}\nedited {i}", f"{body}\nedited {i}", "copies") for i in range(2)), (f"menu\n{own[10]}", f"menu\n{own[10]}", "one")]
+    pages = spark.createDataFrame([(i, text, site) for i, (text, _, site) in enumerate(rows)], "doc_id long, text string, source string")
+    for versions in (None, near_duplicates.text_versions(pages)):
+        found = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(pages, versions=versions).collect()}
+        assert [found[i] for i in range(len(rows))] == [clean for _, clean, _ in rows]
+
+
 def test_pipeline_strips_menus_but_not_edited_copies(spark):
     rnd = random.Random(8)
     menu = [invented(rnd, 2) for _ in range(6)]
