@@ -15,7 +15,7 @@
 ``read_documents`` looks keys up in constant time each and cuts their ids out of the shards.
 
 Defined cases: a null or empty text has the end id only. A null key is a key like any other and comes first. Rows that
-share a key lie one after the other and are read as one document. An empty table gives files without ids.
+share a key lie one after the other, ordered by text, and are read as one document. An empty table gives files without ids.
 Other columns are ignored.
 """
 
@@ -165,7 +165,7 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int = END_ID, text:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     ordered = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    ordered = ordered.repartitionByRange(max(1, -(-size // shard_text_bytes)), "key").sortWithinPartitions("key")
+    ordered = ordered.repartitionByRange(max(1, -(-size // shard_text_bytes)), "key").sortWithinPartitions("key", "text")
     largest = max(Tokenizer.from_str(tokenizer).get_vocab().values(), default=0)
     kind = "<u2" if max(largest, end_id) < 1 << 16 else "<u4"
     shared = spark.sparkContext.broadcast(tokenizer)
