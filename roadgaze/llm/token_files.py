@@ -2,10 +2,11 @@
 
 ``write_token_files`` stores, under one folder,
 
-* ``ids``: the payload. Documents follow each other in ascending key order, each ending with the end id, as
+* ``files/part=ids``: the payload. Documents follow each other in ascending key order, each ending with the end id, as
   little-endian unsigned integers without header or padding. A part file is a shard; the number in its name
   counts the shards. A training job can map such a file as one flat array. Spark's text writer makes these files
   (with the end id as its "line end"), so they reach any file system that Spark can write, and a retried task leaves no half file.
+* ``files/part=entries``: for each document of the shard with the same number, two hashes of its key and the number of its ids.
 * ``shards``: how many ids lie in each shard, and in all shards before it.
 * ``index``: a minimal perfect hash of the keys. Keys are dealt into buckets by their hash. In a bucket, each level of
   the hash gives a key a place in a bit array; a key that is alone there keeps it, the others go on to the
@@ -37,7 +38,7 @@ from roadgaze.session import broadcast_within, new_run_dir, reliable_checkpoint
 
 END_ID = 2
 #: Bytes of text behind each shard, on average.
-SHARD_TEXT_BYTES = 64 << 20
+SHARD_TEXT_BYTES = 32 << 20
 KEYS_PER_BUCKET = 20_000
 #: Places in a level's bit array for each key that is still without one.
 PLACES_PER_KEY = 2
@@ -105,9 +106,9 @@ def _index_bucket(entries: pa.Table) -> pa.Table:
 INDEX_SCHEMA = ("bucket long, level_sizes array<long>, levels binary, fingerprints binary, shard binary, offset binary, n_tokens binary")
 
 
-def _keyed(rows: DataFrame, key: Column, buckets: int) -> DataFrame:
+def _keyed(rows: DataFrame, key: Column) -> DataFrame:
     # The second hash starts from another value, so keys that share the first one don't share both.
-    return rows.withColumns({"hash": F.xxhash64(key), "second": F.xxhash64(F.lit(1), key)}).withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    return rows.withColumns({"hash": F.xxhash64(key), "second": F.xxhash64(F.lit(1), key)})
 
 
 # -- writing -----------------------------------------------------------------------------
@@ -157,14 +158,14 @@ class _WordEncoder:
 
 def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int = END_ID, text: str = "text", key: str = "doc_id",
                     words_apart: bool = False, shard_text_bytes: int = SHARD_TEXT_BYTES) -> tuple[DataFrame, int]:
-    """``key``, ``offset`` in the shard, ``n_tokens`` and packed ``ids`` (without the end id), and the bytes of an id.
+    """``part``, ``number`` and ``value``: the packed ids of each document (without the end id), and one row of entries; and the bytes of an id.
 
     Each partition is a shard. ``tokenizer`` is the JSON text of a tokenizer. With ``words_apart``, each distinct word
     is encoded once in a task; this is right for tokenizers that drop white space and keep runs of letters apart from other signs.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
-    ordered = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    ordered = _keyed(docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")), F.col("key"))
     ordered = ordered.repartitionByRange(max(1, -(-size // shard_text_bytes)), "key").sortWithinPartitions("key", "text")
     largest = max(Tokenizer.from_str(tokenizer).get_vocab().values(), default=0)
     kind = "<u2" if max(largest, end_id) < 1 << 16 else "<u4"
@@ -173,44 +174,66 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int = END_ID, text:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Tasks already use every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, offset = _WordEncoder(Tokenizer.from_str(shared.value), kind), 0
+        encoder, entries, number = _WordEncoder(Tokenizer.from_str(shared.value), kind), [], 0
         for batch in batches:
             for row in range(0, len(batch), 256):
-                part = batch.slice(row, 256)
-                texts = part.column(1).to_pylist()
+                texts, first, second = (c.slice(row, 256) for c in batch.columns)
+                texts = texts.to_pylist()
                 ids = encoder.encode(texts) if words_apart else encoder.encode_each(texts)
                 counts = np.array([len(i) for i in ids], np.int64) // np.dtype(kind).itemsize + 1
-                ends = offset + np.cumsum(counts)
-                offset = int(ends[-1])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ends - counts), pa.array(counts), pa.array(ids, pa.binary())], ["key", "offset", "n_tokens", "ids"])
+                entries.append(np.stack([first.to_numpy(), second.to_numpy(), counts], 1))
+                yield pa.RecordBatch.from_arrays([pa.array(["ids"] * len(ids)), pa.array(np.arange(number, number + len(ids))), pa.array(ids, pa.binary())], names)
+                number += len(ids)
+        if entries:
+            yield pa.RecordBatch.from_arrays([pa.array(["entries"]), pa.array([0]), pa.array([np.concatenate(entries).tobytes()])], names)
         encoder.known.clear()
         give_back_memory()
 
-    fields = f"key {ordered.schema['key'].dataType.simpleString()}, offset long, n_tokens long, ids binary"
-    return ordered.mapInArrow(encode, fields), np.dtype(kind).itemsize
+    names = ["part", "number", "value"]
+    return ordered.select("text", "hash", "second").mapInArrow(encode, "part string, number long, value binary"), np.dtype(kind).itemsize
+
+
+def _read_entries(files: DataFrame, id_bytes: int) -> DataFrame:
+    """``shard``, ``hash``, ``second``, ``offset`` in the shard and ``n_tokens`` of each document."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(*batch.columns):
+                # The end id closes this file, too.
+                rows = np.frombuffer(content.as_py()[:-id_bytes], np.int64).reshape(-1, 3)
+                columns = [np.full(len(rows), shard.as_py()), rows[:, 0], rows[:, 1], np.cumsum(rows[:, 2]) - rows[:, 2], rows[:, 2]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["shard", "hash", "second", "offset", "n_tokens"])
+
+    return files.mapInArrow(entries, "shard long, hash long, second long, offset long, n_tokens long")
+
+
+def _shard_files(spark: SparkSession, path: str, part: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/files/part={part}")
+    return files.select(F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("long").alias("shard"), "content")
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID, text: str = "text", key: str = "doc_id",
                       words_apart: bool = False, shard_text_bytes: int = SHARD_TEXT_BYTES) -> None:
     """Encode every text and write payload, shard table and index to a new folder; see ``encode_in_order``."""
+    spark = docs.sparkSession
     encoded, id_bytes = encode_in_order(docs, tokenizer, end_id, text, key, words_apart, shard_text_bytes)
-    # Payload and index are made from the same stored partitions, so their shard numbers agree.
-    encoded = reliable_checkpoint(encoded)
     end = end_id.to_bytes(id_bytes, "little").decode("latin-1")
-    encoded.select(F.col("ids").cast("string").alias("value")).write.mode("errorifexists").option(
-        "encoding", "ISO-8859-1").option("lineSep", end).text(f"{path}/ids")
-
-    entries = encoded.select("key", F.spark_partition_id().cast("long").alias("shard"), "offset", "n_tokens")
-    sizes = reliable_checkpoint(entries.groupBy("shard").agg(F.sum("n_tokens").alias("n_ids"), F.count(F.lit(1)).alias("keys")))
-    buckets = -(-(sizes.agg(F.sum("keys")).first()[0] or 1) // KEYS_PER_BUCKET)
+    encoded.sortWithinPartitions("part", "number").select("part", F.col("value").cast("string").alias("value")).write.mode("errorifexists").option(
+        "encoding", "ISO-8859-1").option("lineSep", end).partitionBy("part").text(f"{path}/files")
+
+    if docs.isEmpty():
+        entries = spark.createDataFrame([], "shard long, hash long, second long, offset long, n_tokens long")
+    else:
+        entries = reliable_checkpoint(_read_entries(_shard_files(spark, path, "entries"), id_bytes))
+    buckets = -(-entries.count() // KEYS_PER_BUCKET) or 1
     # One short row for each shard.
     before = F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    sizes.select("shard", F.coalesce(before, F.lit(0)).alias("ids_before"), "n_ids", F.lit(id_bytes).alias("id_bytes"),
-                 F.lit(buckets).cast("long").alias("buckets")).write.mode("errorifexists").parquet(f"{path}/shards")
+    entries.groupBy("shard").agg(F.sum("n_tokens").alias("n_ids")).select(
+        "shard", F.coalesce(before, F.lit(0)).alias("ids_before"), "n_ids", F.lit(id_bytes).alias("id_bytes"),
+        F.lit(buckets).cast("long").alias("buckets")).write.mode("errorifexists").parquet(f"{path}/shards")
     # Rows that share a key lie in one shard, one after the other.
-    one = _keyed(entries, F.col("key"), buckets).groupBy("bucket", "hash", "second").agg(
-        F.min("shard").alias("shard"), F.min("offset").alias("offset"), F.sum("n_tokens").alias("n_tokens"))
-    one.groupBy("bucket").applyInArrow(_index_bucket, INDEX_SCHEMA).write.mode("errorifexists").parquet(f"{path}/index")
+    one = entries.groupBy("hash", "second").agg(F.min("shard").alias("shard"), F.min("offset").alias("offset"), F.sum("n_tokens").alias("n_tokens"))
+    one.withColumn("bucket", F.pmod("hash", F.lit(buckets))).groupBy("bucket").applyInArrow(_index_bucket, INDEX_SCHEMA).write.mode("errorifexists").parquet(f"{path}/index")
 
 
 # -- reading -----------------------------------------------------------------------------
@@ -244,15 +267,12 @@ def read_documents(spark: SparkSession, path: str, keys: DataFrame, key: str = "
     if about is None:
         return spark.createDataFrame([], f"`{key}` {kind}, start long, token_ids binary")
     id_bytes = about["id_bytes"]
-    wanted = _keyed(keys.select(F.col(key).alias("key")).distinct(), F.col("key"), about["buckets"])
+    wanted = _keyed(keys.select(F.col(key).alias("key")).distinct(), F.col("key")).withColumn("bucket", F.pmod("hash", F.lit(about["buckets"])))
     found = wanted.groupBy("bucket").cogroup(spark.read.parquet(f"{path}/index").groupBy("bucket")).applyInArrow(
         _look_up, f"key {kind}, shard long, offset long, n_tokens long")
     # A shard's size bounds its list.
     lists = found.groupBy("shard").agg(F.collect_list(F.struct("key", "offset", "n_tokens")).alias("documents"))
     lists = reliable_checkpoint(lists.join(shards.select("shard", "ids_before"), "shard"))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/ids")
-    payload = files.select(F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long").alias("shard"), "content")
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, documents, before in zip(*(batch.column(i) for i in range(3))):
@@ -265,7 +285,7 @@ def read_documents(spark: SparkSession, path: str, keys: DataFrame, key: str = "
                     yield pa.RecordBatch.from_arrays([names, pa.array(starts), pa.array(found, pa.binary())], [key, "start", "token_ids"])
         give_back_memory()
 
-    return payload.join(broadcast_within(lists), "shard").select("content", "documents", "ids_before").mapInArrow(
+    return _shard_files(spark, path, "ids").join(broadcast_within(lists), "shard").select("content", "documents", "ids_before").mapInArrow(
         cut, f"`{key}` {kind}, start long, token_ids binary")
 
 

@@ -57,7 +57,7 @@ def test_documents_read_back_from_token_files(spark, tokenizer, shard_text_bytes
         start += len(ids)
     assert found == {k: (s, bytearray(i)) for k, (s, i) in expected.items()}
 
-    files = spark.read.format("binaryFile").load(f"{path}/ids/part-*").orderBy("path").collect()
+    files = spark.read.format("binaryFile").load(f"{path}/files/part=ids/part-*").orderBy("path").collect()
     payload = b"".join(bytes(f.content) for f in files)
     assert np.frombuffer(payload, "<u2").astype("<u4").tobytes() == b"".join(i for _, i in expected.values())
 
