@@ -16,6 +16,7 @@ get equal results.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import secrets
 from collections.abc import Callable
@@ -34,9 +35,8 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 def permute(value: int, size: int, key: bytes, tweak: str) -> int:
     """A keyed permutation of ``range(size)``; each ``tweak`` has its own."""
-    right_size = max(1, int(size**0.5))
-    while right_size * right_size < size:
-        right_size += 1
+    # The square root, rounded up.
+    right_size = math.isqrt(size - 1) + 1
     while True:
         left, right = divmod(value, right_size)
         for number in range(ROUNDS):
