@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -134,6 +135,20 @@ def test_boilerplate_of_small_sites(spark):
         assert [found[i] for i in range(len(rows))] == [clean for _, clean, _ in rows]
 
 
+def test_boilerplate_follows_one_rule_for_all_site_sizes(spark):
+    rnd = random.Random(4)
+    own = [invented(rnd, 30) for _ in range(12)]
+    # Invented pages: a menu on all but one page, a line on half of them, and blank lines with all line ends.
+    sites = {size: [("menu\r\n\t\r\n" if i else "") + ("half\n" if 2 * i < size - 1 else "") + f"{own[i]}\r\n \n" for i in range(size)] for size in range(1, 13)}
+    pages = spark.createDataFrame([(100 * size + i, t, str(size)) for size, texts in sites.items() for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(pages).collect()}
+    for size, texts in sites.items():
+        lines = [{x.strip() for x in t.split("\n")} - {""} for t in texts]
+        pages_with = {line: sum(line in page for page in lines) for page in lines for line in page}
+        gone = {line for line, n in pages_with.items() if n >= 5 or (n >= 2 and 2 * n > size)}
+        assert [found[100 * size + i] for i in range(size)] == ["\n".join(x for x in t.split("\n") if x.strip() not in gone) for t in texts]
+
+
 def test_pipeline_strips_menus_but_not_edited_copies(spark):
     rnd = random.Random(8)
     menu = [invented(rnd, 2) for _ in range(6)]
@@ -200,6 +215,16 @@ def test_pseudonyms_keep_formats_and_links():
     assert len({pseudonyms.permute(i, 1000, key, "t") for i in range(1000)}) == 1000
 
 
+def test_long_mail_names_are_replaced_at_once():
+    start = time.process_time()
+    for length in range(1, 65):
+        for signs in ("abcdefghij", "0123456789", "a1b2c3d4e5"):
+            name = (signs * 7)[:length]
+            new, found = pseudonyms.pseudonymise(f"{name}@mail.example.com", b"k" * 32)
+            assert len(found) == 1 and len(new) == length + 17
+    assert time.process_time() - start < 2
+
+
 def test_pseudonyms_of_numbers_between_others():
     key = b"k" * 32
     # Made-up card and account numbers, with an expiry date, a security code, a bank code or an order number beside them.
