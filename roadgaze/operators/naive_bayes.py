@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadgaze.session import reliable_checkpoint
+
 SMOOTHING = 1.0
 
 
@@ -42,6 +44,8 @@ def log_parameters(counts: DataFrame, width: int, smoothing: float = SMOOTHING)
     so the window over all of it spans a handful of rows, and it is broadcast to the
     label x feature rows.
     """
+    # The counts are used twice, and hold one row for each label and feature.
+    counts = reliable_checkpoint(counts)
     per_label = counts.groupBy("label").agg(F.max("n").alias("n_c"), F.sum("s").alias("total"))
     everything = Window.partitionBy()
     priors = per_label.select(

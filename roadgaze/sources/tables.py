@@ -14,6 +14,7 @@ EMBEDDINGS_SCHEMA = "vec_id bigint, embedding array<float>, label int"
 SCHEMAS = {
     "photos": PHOTOS_SCHEMA,
     "photo_files": PHOTO_FILES_SCHEMA,
+    "camera_files": PHOTO_FILES_SCHEMA,
     "record_lines": LINES_SCHEMA,
     "prediction_lines": LINES_SCHEMA,
     "embeddings": EMBEDDINGS_SCHEMA,
@@ -29,6 +30,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Without it, Spark leaves out files that are a week older than the newest one. Files may be copied late.
+OLDEST_FILE = "36500d"
 # Files taken per micro-batch, so a large backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
 
@@ -40,7 +43,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     The folder is watched for files named like the table, so a landing folder that gains
     ``<name>.parquet`` files (or a table folder of part files) streams the same way.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)

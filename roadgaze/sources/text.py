@@ -2,32 +2,32 @@
 
 A text file read by Spark is cut into splits that land in tasks in no fixed order, so the
 row order of the DataFrame is not the line order. Every line gets a ``line_id`` that grows
-with its position in its file: the byte offset where its split starts plus its index inside
-the split. Lines start at distinct offsets and take at least one byte, so this id is unique,
-stays below the next split's start and orders the file's lines exactly.
+with its position in its file: the place where its split starts, then the line's number in its task. The files are read once,
+and nothing is joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgaze.session import broadcast_within
+#: Bits of a line's number in its task, and bytes that every split but a file's last one has at least.
+LINE_BITS, LEAST_SPLIT = 31, 1 << 10
+#: The same for part files of up to 4 GB, whose ids hold the part number in the bits above.
+PART_LINE_BITS, PART_LEAST_SPLIT, PART_BITS = 27, 1 << 16, 43
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _position(line_bits: int, least_split: int) -> Column:
+    """A number that grows along the lines of a file."""
+    # The upper bits of this id are the task's number.
+    line = F.monotonically_increasing_id().bitwiseAND((1 << line_bits) - 1)
+    return F.shiftleft(F.floor(F.col("_metadata.file_block_start") / least_split), line_bits) + line
+
+
+def read_text_lines(spark: SparkSession, paths: str | list[str], line_bits: int = LINE_BITS, least_split: int = LEAST_SPLIT) -> DataFrame:
     """``line_id, file, value`` for every line of the text files at ``paths`` (globs allowed)."""
-    raw = spark.read.text(paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    # One row per file split: bounded by the number of splits, not by the number of lines.
-    starts = raw.groupBy("file", "block_start").agg(F.min("_seq").alias("_first"))
-    side = broadcast_within(starts)
-    return raw.join(side, ["file", "block_start"]).select(
-        (F.col("block_start") + F.col("_seq") - F.col("_first")).alias("line_id"), "file", "value")
+    return spark.read.text(paths).select(
+        _position(line_bits, least_split).alias("line_id"), F.col("_metadata.file_path").alias("file"), "value")
 
 
 def read_targets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -36,9 +36,9 @@ def read_targets(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Part files of a target hold its lines in the order of their names, so ids count on from part to part
     in the upper bits.
     """
-    lines = read_text_lines(spark, paths)
+    lines = read_text_lines(spark, paths, PART_LINE_BITS, PART_LEAST_SPLIT)
     escaped = F.replace(F.regexp_extract("file", "/target=([^/]*)/[^/]*$", 1), F.lit("+"), F.lit("%2B"))
     # The path is an encoded URI, and the folder name in it is escaped once more.
     target = F.url_decode(F.replace(F.url_decode(escaped), F.lit("+"), F.lit("%2B")))
     part = F.regexp_extract("file", "/part-([0-9]+)[^/]*$", 1).cast("long")
-    return lines.select((F.shiftleft(part, 44) + F.col("line_id")).alias("line_id"), target.alias("file"), "value")
+    return lines.select((F.shiftleft(part, PART_BITS) + F.col("line_id")).alias("line_id"), target.alias("file"), "value")

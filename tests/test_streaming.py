@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from roadgaze.plans.naive_bayes import nb_rows
 from roadgaze.plans.photos import checked_records, class_record_rows
 from roadgaze.plans.predictions import parse_prediction_lines, run_accuracy
 from roadgaze.sources.images import decode_files
-from roadgaze.sources.tables import read_table, stream_table
+from roadgaze.sources.tables import LINES_SCHEMA, read_table, stream_table
 from roadgaze.streaming import jobs, queries
 
 
@@ -51,6 +52,20 @@ def test_accuracy_totals_resume_without_double_counting(spark, sf001):
     assert spark_rows(jobs.read_accuracy_totals(spark, out)) == spark_rows(expected)
 
 
+def test_files_dated_weeks_back_are_taken(spark):
+    """Made-up prediction lines; the second file is dated 40 days before the first."""
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out, folder = f"{landing}/job", f"{landing}/prediction_lines.parquet"
+    seen = set()
+    for number, value in enumerate(["(1.0,1.0)", "(2.0,1.0)"]):
+        spark.createDataFrame([(number, f"NBOutput/1/part-{number}", value)], LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        for path in {os.path.join(folder, name) for name in os.listdir(folder)} - seen:
+            os.utime(path, (time.time() - 40 * 86_400 * number,) * 2)
+            seen.add(path)
+        jobs.run_accuracy_totals(spark, stream_table(spark, landing, "prediction_lines"), out)
+    assert [(r.total, r.correct) for r in jobs.read_accuracy_totals(spark, out).collect()] == [(2, 1)]
+
+
 def test_nb_counts_of_growing_files_equal_the_batch_parameters(spark, sf001):
     lines = read_table(spark, sf001, "record_lines")
     place = F.percent_rank().over(Window.partitionBy("file").orderBy("line_id"))
