@@ -41,13 +41,14 @@ def distinct_images(photos: DataFrame) -> DataFrame:
     return flatten_images(photos).dropDuplicates(["origin"])
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Decode binary files: ``path, modificationTime, length, width, height, n_channels, data, error``.
+def decode_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Decode binary files: ``path, modificationTime, length, width, height, n_channels, data, error``, and the columns to ``keep``.
 
     ``error`` is ``empty`` or ``undecodable`` for files without pixels. The decoded fields leave
     through a one-element inline: a later filter on them cannot be pushed below it, where it
     would decode every file a second time.
     """
+    columns = [*(keep or []), "path", "modificationTime", "length"]
     decoded = files.select(
-        "path", "modificationTime", "length", decode_png_udf(F.col("content")).alias("d"))
-    return decoded.select("path", "modificationTime", "length", F.inline(F.array("d")))
+        *columns, decode_png_udf(F.col("content")).alias("d"))
+    return decoded.select(*columns, F.inline(F.array("d")))

@@ -90,9 +90,10 @@ def _write_lines_overwrite(lines: DataFrame, path: str) -> None:
      .drop("path").write.mode("overwrite").partitionBy("target").text(path))
 
 
-def read_photo_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    records, _ = class_record_rows(spark.read.parquet(f"{out_dir}/records").drop("batch_id"))
-    return records
+def read_photo_records(spark: SparkSession, out_dir: str, keep_batch: bool = False) -> DataFrame:
+    """The records of all batches, with ``batch_id`` if asked for."""
+    records, _ = class_record_rows(spark.read.parquet(f"{out_dir}/records"))
+    return records if keep_batch else records.drop("batch_id")
 
 
 # -- scoring new photos ------------------------------------------------------------------
