@@ -7,14 +7,16 @@ negative.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgaze.functions.predictions import prediction_line
 from roadgaze.functions.records import DEFAULT_WIDTH
 from roadgaze.operators import naive_bayes as nb
-from roadgaze.plans.records import record_lines, training_rows
-from roadgaze.session import new_run_dir
+from roadgaze.operators.split import with_fold
+from roadgaze.plans.records import checked_lines, record_lines, training_rows
+from roadgaze.session import new_run_dir, reliable_checkpoint
 from roadgaze.sources.sinks import write_lines, write_table
 
 
@@ -50,6 +52,37 @@ def naive_bayes_class_scores(spark: SparkSession, tables_dir: str, width: int =
     return nb.class_scores(fitted, test).select("line_id", "label", "score", "probability", "rank")
 
 
+def calibrated_predictions(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """``line_id, label, prediction, margin, chance`` for the last quarter of every record file.
+
+    ``margin`` is the best score minus the second best, and ``chance`` how likely the prediction is right. The
+    model learns from the first two quarters. The third shows how often it is right at each margin, as a function that never falls.
+    """
+    lines = with_fold(record_lines(spark, tables_dir), "file", "line_id", 4)
+    rows = write_table(checked_lines(lines, width), new_run_dir(spark, "folds")).where("reason IS NULL")
+    learned, shown, last = (rows.where(folds) for folds in ("fold <= 2", "fold = 3", "fold = 4"))
+    unknown = F.lit(None).cast("double")
+    if learned.isEmpty():
+        return last.select("line_id", "label", *(unknown.alias(c) for c in ("prediction", "margin", "chance")))
+    fitted = nb.fit_naive_bayes(learned)
+
+    def with_margin(lines: DataFrame) -> DataFrame:
+        scored = nb.score(fitted, lines, keep=["line_id", "label"], with_scores=True)
+        best = F.sort_array("scores", asc=False)
+        return scored.select("line_id", "label", "prediction", F.coalesce(F.get(best, 0) - F.get(best, 1), F.lit(0.0)).alias("margin"))
+
+    return with_chance(with_margin(shown), with_margin(last))
+
+
+def with_chance(shown: DataFrame, scored: DataFrame) -> DataFrame:
+    """``scored`` with the ``chance`` that its predictions are right, learned from the labels of ``shown``; both hold a ``margin``."""
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    seen = reliable_checkpoint(shown.groupBy("margin").agg(F.avg(right).alias("right"), F.count(F.lit(1)).cast("double").alias("lines")))
+    if seen.isEmpty():
+        return scored.withColumn("chance", F.lit(None).cast("double"))
+    return IsotonicRegression(featuresCol="margin", labelCol="right", weightCol="lines", predictionCol="chance").fit(seen).transform(scored)
+
+
 def misclassified_records(spark: SparkSession, tables_dir: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Test lines predicted wrong, with file, name and the score margin over the true label."""
     fitted, test, _ = _fit_and_test(spark, tables_dir, width)

@@ -7,13 +7,16 @@ show up with width -1 and are left out of pixel work.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgaze.functions.paths import file_parts, origin_parts
 from roadgaze.functions.pixels import gray_bytes, gray_pixels, pixels_of_bytes, resized
 from roadgaze.functions.records import bad_name, record_line
-from roadgaze.session import new_run_dir
+from roadgaze.operators.quantiles import exact_quantiles
+from roadgaze.session import new_run_dir, reliable_checkpoint
 from roadgaze.sources.images import decode_files, distinct_images, flatten_images
 from roadgaze.sources.sinks import write_table, write_text_by_target
 from roadgaze.sources.tables import read_table
@@ -195,6 +198,30 @@ def class_mean_image(spark: SparkSession, tables_dir: str, size: tuple[int, int]
     return per_label.select("label", "images", F.transform("ms", lambda e: e["m"]).alias("mean"))
 
 
+def _mean_gray(gray: pd.Series) -> pd.Series:
+    return pd.Series([int(np.frombuffer(g, np.uint8).sum(dtype=np.int64)) / len(g) for g in gray], dtype=float)
+
+
+def badly_lit(images: DataFrame, reach: float = 1.5) -> DataFrame:
+    """``origin, label, brightness, low, high`` of images outside the usual brightness of their label.
+
+    ``images`` hold ``origin, label, brightness``. The usual range goes ``reach`` times the distance of the quartiles beyond these.
+    """
+    quartiles = exact_quantiles(images, "label", "brightness", {"q1": (1, 4), "q3": (3, 4)})
+    spread = reach * (F.col("q3") - F.col("q1"))
+    # One row for each label.
+    bounds = quartiles.select("label", (F.col("q1") - spread).alias("low"), (F.col("q3") + spread).alias("high"))
+    return images.join(F.broadcast(bounds), "label").where(
+        (F.col("brightness") < F.col("low")) | (F.col("brightness") > F.col("high"))).select("origin", "label", "brightness", "low", "high")
+
+
+def badly_lit_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photos far darker or brighter than the rest of their class: a model would learn the light from them, not the driver."""
+    gray = gray_images(labeled_images(flatten_images(photos(spark, tables_dir))).where(F.col("label").isNotNull()))
+    brightness = F.pandas_udf(_mean_gray, "double")("gray")
+    return badly_lit(reliable_checkpoint(gray.select("origin", "label", brightness.alias("brightness"))))
+
+
 # -- raw files ---------------------------------------------------------------------------
 
 def photo_failure_reason(decoded: DataFrame) -> DataFrame:

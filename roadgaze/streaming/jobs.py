@@ -15,7 +15,7 @@ stopped; ``read_*`` functions return the job's current result as a batch DataFra
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgaze.functions.paths import file_parts
@@ -27,7 +27,7 @@ from roadgaze.operators.ranking import group_positions
 from roadgaze.operators.split import apply_cutoffs, train_count
 from roadgaze.plans.photos import checked_records, class_record_rows
 from roadgaze.plans.records import checked_lines
-from roadgaze.session import path_exists, reliable_checkpoint
+from roadgaze.session import broadcast_within, path_exists, reliable_checkpoint
 from roadgaze.sources.images import decode_files
 from roadgaze.streaming.versions import VersionedTable
 
@@ -96,6 +96,47 @@ def read_photo_records(spark: SparkSession, out_dir: str, keep_batch: bool = Fal
     return records if keep_batch else records.drop("batch_id")
 
 
+# -- files by day ------------------------------------------------------------------------
+
+DAY = 86_400_000_000
+
+
+def run_landing_days(spark: SparkSession, files: DataFrame, out_dir: str, grace_days: int = 7, continuous: bool = False):
+    """Count landed files by the UTC day of their own time, and close a day ``grace_days`` after its end.
+
+    A landing is what arrives in one folder of class folders; landings are taken in the order of their newest files. A file is late if an earlier
+    landing held a newer one, and too late if its day was closed by then. Writes counts (``days``), the time reached (``newest``) and
+    the files that came ``too_late``, each by micro-batch. A landing that is spread over micro-batches counts as several.
+    """
+    refuse_foreign_folder(spark, out_dir)
+    listed = files.select("path", "length", F.regexp_replace("path", "/[^/]*/[^/]*$", "").alias("landing"), F.unix_micros("modificationTime").alias("time"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        reached = None
+        if path_exists(spark, f"{out_dir}/newest"):
+            reached = spark.read.parquet(f"{out_dir}/newest").where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
+        # One row for each landing of the batch.
+        earlier = Window.orderBy("newest", "landing").rowsBetween(Window.unboundedPreceding, -1)
+        landings = reliable_checkpoint(batch.groupBy("landing").agg(F.max("time").alias("newest")))
+        before = reliable_checkpoint(landings.select("landing", F.greatest(F.max("newest").over(earlier), F.lit(reached).cast("long")).alias("before")))
+        day = F.floor(F.col("time") / DAY)
+        kind = F.when((day + 1 + grace_days) * DAY <= F.col("before"), "too_late").when(F.col("time") < F.col("before"), "late").otherwise("on_time")
+        judged = batch.join(broadcast_within(before), "landing").select("path", "length", F.date_from_unix_date(day.cast("int")).alias("day"), kind.alias("kind"))
+        judged.where("kind = 'too_late'").select("path", "day").write.mode("overwrite").parquet(_batch_path(f"{out_dir}/too_late", batch_id))
+        kinds = [F.count_if(F.col("kind") == name).alias(name) for name in ("on_time", "late", "too_late")]
+        counts = judged.groupBy("day").agg(*kinds, F.sum(F.when(F.col("kind") != "too_late", F.col("length")).otherwise(0)).alias("bytes"))
+        counts.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/days", batch_id))
+        landings.agg(F.max("newest").alias("newest")).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/newest", batch_id))
+
+    return _start(listed, out_dir, handle, continuous=continuous)
+
+
+def read_landing_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``day, on_time, late, too_late, bytes`` over all micro-batches."""
+    columns = ("on_time", "late", "too_late", "bytes")
+    return spark.read.parquet(f"{out_dir}/days").groupBy("day").agg(*(F.sum(c).alias(c) for c in columns))
+
+
 # -- scoring new photos ------------------------------------------------------------------
 
 def run_photo_scoring(spark: SparkSession, files: DataFrame, fitted: nb.FittedNaiveBayes, out_dir: str,

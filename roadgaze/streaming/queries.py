@@ -37,6 +37,13 @@ def photos_to_class_records(spark: SparkSession, tables_dir: str, run_dir: str |
     return jobs.read_photo_records(spark, out).select(*RECORD_COLUMNS)
 
 
+def landing_day_report(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Landed files by day: on time, late, and too late to be counted in a report that was closed a week after the day."""
+    out = run_dir or new_run_dir(spark, "landing_days")
+    jobs.run_landing_days(spark, stream_table(spark, tables_dir, "photo_files"), out)
+    return jobs.read_landing_days(spark, out)
+
+
 def stream_score_new_photos(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                             width: int = DEFAULT_WIDTH) -> DataFrame:
     """Score newly landed 32x24 photos with naive Bayes fitted once on the record files.
