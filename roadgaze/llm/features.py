@@ -70,8 +70,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, text: str, key: str, col
     share = min(1.0, rows / max(1, labels.count()))
     place = F.pmod(F.xxhash64("_labelled"), F.lit(1_000_000))
     chosen = reliable_checkpoint(labels.where(place < int(share * 1_000_000)).dropDuplicates(["_labelled"]))
+    # Where documents have a column named like a label, the label counts.
+    names = {c.lower() for c in chosen.columns}
+    docs = docs.select(*(c for c in docs.columns if c.lower() not in names))
     found = docs.join(broadcast_within(chosen), F.col(key) == F.col("_labelled"))
-    table = found.select(*(c.alias(n) for n, c in columns.items()), hashed_words(F.col(text).cast("string")).alias("_words")).toArrow()
+    table = found.select(*(c.alias(n) for n, c in columns.items()), hashed_words(F.col(text).cast("string")).alias("_words"), "_labelled")
+    # In the order of their ids, so that folds don't depend on how the rows were stored.
+    table = table.orderBy("_labelled").drop("_labelled").toArrow()
     words = table["_words"].combine_chunks()
     if isinstance(words, pa.ChunkedArray):
         words = pa.concat_arrays(words.chunks) if words.num_chunks else pa.array([], table.schema.field("_words").type)

@@ -267,7 +267,11 @@ def test_classifiers_on_held_out_rows(spark, docs, none):
     chain = toxicity.train(table.select("doc_id", "text"), labels.where(train), toxicity.abuse_categories())
     scored = table.where("doc_id >= 400").withColumn("p", toxicity.toxicity(table, chain, toxicity.CATEGORIES)["toxic"])
     assert np.mean([(r.p >= toxicity.REJECT_FROM) == r.toxic for r in scored.collect()]) > 0.97
-    machine = quality.train(table.select("doc_id", "text"), labels.where(train), "quality")
+    # Columns named like the labels, here with wrong values, change nothing.
+    named = table.select("doc_id", "text", (1 - table.toxic).alias("Toxic"), (1 - table.quality).alias("quality")).repartition(7)
+    for link, same in zip(chain, toxicity.train(named, labels.where(train), toxicity.abuse_categories())):
+        assert np.allclose(link.words, same.words)
+    machine = quality.train(named, labels.where(train), "quality")
     scored = table.where("doc_id >= 400").withColumn("p", quality.quality(table, machine))
     assert np.mean([(r.p >= quality.GOOD_FROM) == r.quality for r in scored.collect()]) > 0.97
     for rows_ in (docs, none):
