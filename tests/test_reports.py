@@ -13,7 +13,7 @@ import numpy as np
 
 from conftest import data_root
 from roadgaze.operators.quantiles import exact_quantiles
-from roadgaze.plans import naive_bayes, photos
+from roadgaze.plans import naive_bayes, photos, predictions
 from roadgaze.sources.tables import stream_table
 from roadgaze.streaming import jobs, queries
 
@@ -111,3 +111,29 @@ def test_landing_days_go_on_after_a_stop(spark):
         jobs.run_landing_days(spark, stream_table(spark, folder, "photo_files"), f"{folder}/job")
     assert set(map(tuple, jobs.read_landing_days(spark, f"{folder}/job").collect())) == plain_days(files)
     assert spark.read.parquet(f"{folder}/job/too_late").count() == sum(r[3] for r in plain_days(files)) > 0
+
+
+def test_accuracy_intervals_follow_the_runs(spark):
+    """Made-up runs: two families of some size, and one with a single run."""
+    rnd = random.Random(1)
+    runs = {"NB": [(rnd.randint(50, 150), rnd.uniform(0.5, 0.9)) for _ in range(30)], "RF": [(100, rnd.uniform(0.6, 0.9)) for _ in range(12)], "DT": [(40, 0.5)]}
+    rows = [(f"{family}Output/{n}/part-00000", float(i < total * share), 1.0, True) for family, found in runs.items() for n, (total, share) in enumerate(found) for i in range(total)]
+    pairs = spark.createDataFrame([*rows, ("LROutput/1/part-00000", None, None, False)], "file string, prediction double, label double, ok boolean")
+    found = {(r.model, r.other): (r.value, r.lower, r.upper) for r in predictions.accuracy_intervals(pairs).collect()}
+    assert set(found) == {("NB", ""), ("RF", ""), ("DT", ""), ("DT", "NB"), ("DT", "RF"), ("NB", "RF")}
+    assert found["DT", ""] == (0.5, 0.5, 0.5)
+
+    generator = np.random.default_rng(99)
+    drawn, own = {}, {}
+    for family, sizes in runs.items():
+        total = np.array([t for t, _ in sizes])
+        right = np.array([sum(i < t * share for i in range(t)) for t, share in sizes])
+        weights = generator.multinomial(len(total), np.full(len(total), 1 / len(total)), 20_000)
+        drawn[family], own[family] = weights @ right / (weights @ total), right.sum() / total.sum()
+    for (model, other), (value, lower, upper) in found.items():
+        values = drawn[model] - (drawn[other] if other else 0)
+        low, high = np.quantile(values, [0.025, 0.975])
+        assert abs(value - own[model] + (own[other] if other else 0)) < 1e-12
+        assert max(abs(lower - low), abs(upper - high)) <= 0.08 * (high - low) + 1e-12
+    again = predictions.accuracy_intervals(pairs.repartition(7)).collect()
+    assert {(r.model, r.other): (r.value, r.lower, r.upper) for r in again} == found
