@@ -194,10 +194,12 @@ def run_nb_counts(spark: SparkSession, lines: DataFrame, out_dir: str,
     The first 75% of a file's lines train, so a growing file moves lines from test to train. Each batch
     adds its lines to those still on the test side, stores them parsed in ``open`` with their new
     split, and adds the ones that now train to ``counts``; later batches don't read these again.
-    ``trained`` holds the number of trained lines per file. A file's lines must arrive in line order.
+    ``trained`` holds the number of trained lines per file. Both are kept in buckets by file, and a batch
+    rewrites only those of its own files. A file's lines must arrive in line order.
     """
     refuse_foreign_folder(spark, out_dir)
-    counts, lines_open, trained = (VersionedTable(spark, f"{out_dir}/{name}") for name in ("counts", "open", "trained"))
+    counts = VersionedTable(spark, f"{out_dir}/counts")
+    lines_open, trained = (VersionedTable(spark, f"{out_dir}/{name}", ("file",)) for name in ("open", "trained"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Counts are written last, so a version of them stands for all three tables.
@@ -206,17 +208,19 @@ def run_nb_counts(spark: SparkSession, lines: DataFrame, out_dir: str,
         keys = batch.select("file", "line_id")
         done = keys.limit(0).select("file", F.lit(0).cast("long").alias("trained"))
         if before is not None:
-            waiting = lines_open.read(before).where(F.col("split") == "test").drop("split")
-            rows, keys, done = rows.unionByName(waiting), keys.unionByName(waiting.select("file", "line_id")), trained.read(before)
+            buckets = lines_open.touched(batch)
+            waiting = lines_open.read(before, buckets).where(F.col("split") == "test").drop("split")
+            rows, keys = rows.unionByName(waiting), keys.unionByName(waiting.select("file", "line_id"))
+            done = trained.read(before, buckets)
 
         sizes = keys.groupBy("file").agg(F.count(F.lit(1)).alias("open")).join(done.select("file", "trained"), "file", "full").select(
             "file", F.coalesce("open", F.lit(0)).alias("open"), F.coalesce("trained", F.lit(0)).alias("before"))
         trained.write(sizes.select("file", "before", train_count(F.col("open") + F.col("before")).alias("trained")), batch_id)
-        moved = trained.read(batch_id).select("file", (F.col("trained") - F.col("before")).alias("moved"))
+        moved = trained.read_written(batch_id).select("file", (F.col("trained") - F.col("before")).alias("moved"))
         cutoffs = group_positions(keys, "file", "line_id").join(moved, "file").where(F.col("position") == F.col("moved")).select(
             F.col("file").alias("_cut_group"), F.col("line_id").alias("_cutoff"))
         lines_open.write(apply_cutoffs(rows, reliable_checkpoint(cutoffs), "file", "line_id"), batch_id)
-        new = nb.class_counts(lines_open.read(batch_id).where((F.col("split") == "train") & F.col("features").isNotNull()))
+        new = nb.class_counts(lines_open.read_written(batch_id).where((F.col("split") == "train") & F.col("features").isNotNull()))
         if before is not None:
             new = new.unionByName(counts.read(before)).groupBy("label", "feature").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
         counts.write(new, batch_id)
@@ -233,16 +237,18 @@ def read_nb_parameters(spark: SparkSession, out_dir: str, width: int = DEFAULT_W
 def run_record_upsert(spark: SparkSession, lines: DataFrame, out_dir: str, continuous: bool = False):
     """Merge valid record lines into a table keyed by ``set, prefix, name`` (latest line wins).
 
-    Each micro-batch merges its newest line per key into the version before it and stores the
-    result as the table's new version, with one row per key. Replaying a batch, or applying the
-    same lines twice, changes nothing.
+    Each micro-batch merges its newest line per key into the buckets of its sets and classes, with one
+    row per key, and leaves other buckets unwritten. Replaying a batch, or applying the same lines
+    twice, changes nothing.
     """
     refuse_foreign_folder(spark, out_dir)
-    table = VersionedTable(spark, f"{out_dir}/table")
+    table = VersionedTable(spark, f"{out_dir}/table", ("set", "prefix"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before, new = table.latest(before=batch_id), latest_of_batch(batch)
-        table.write(new if before is None else latest_per_key(new.unionByName(table.read(before))), batch_id)
+        if before is not None:
+            new = latest_per_key(new.unionByName(table.read(before, table.touched(new.select("set", "prefix")))))
+        table.write(new, batch_id)
 
     return _start(lines, out_dir, handle, continuous=continuous)
 

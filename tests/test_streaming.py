@@ -104,6 +104,20 @@ def test_record_upsert_stores_each_key_once_and_ignores_unfinished_versions(spar
     assert [(r.line_id, r.features) for r in jobs.read_record_table(spark, out).collect()] == [(3, [3.0, 0.0])]
 
 
+def test_record_upsert_leaves_other_buckets_unwritten(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = f"{landing}/job"
+    schema = "line_id long, file string, value string"
+    first = [(k, f"records/a/c{k}_orig", f"{k},a.png,{k} 0") for k in range(10)]
+    for rows in (first, [(10, "records/a/c3_orig", "3,a.png,7 7")], [(11, "records/a/c3_orig", "not a record")]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{landing}/record_lines.parquet")
+        jobs.run_record_upsert(spark, stream_table(spark, landing, "record_lines"), out)
+    written = [len([n for n in os.listdir(f"{out}/table/batch_id={k}") if n.startswith("bucket=")]) for k in range(3)]
+    assert written[0] > 1 and written[1:] == [1, 0]
+    found = {r.prefix: (r.line_id, r.features) for r in jobs.read_record_table(spark, out).collect()}
+    assert len(found) == 10 and sorted(found.values())[-1] == (10, [7.0, 7.0])
+
+
 def test_named_run_folders_resume(spark, sf001):
     runs = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for job in (queries.stream_photo_ingest, queries.stream_score_new_photos, queries.stream_accuracy_by_run,
