@@ -193,7 +193,8 @@ def _prefix_pairs(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataF
 
     Of two similar texts, each has one of the other's rarest shingles among its own rarest: so many
     that the remaining ones alone couldn't make them similar. The first one that they share also has to
-    leave enough shingles behind it in both.
+    leave enough shingles behind it in both. That depends on sizes and places alone, so texts are first
+    grouped by these, and only groups that can match are compared text by text.
     """
     each = nodes.join(sets, "node").select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), (F.min("root") != F.max("root")).alias("mixed"))
@@ -202,10 +203,14 @@ def _prefix_pairs(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataF
     length = F.col("size") - F.ceil(similarity * F.col("size") - 1e-9).cast("int") + 1
     prefix = reliable_checkpoint(ranked.select("node", "root", "size", F.posexplode(F.slice("ranked", F.lit(1), length)).alias("at", "r"))
                                  .where("r.mixed").select("r.shingle", "node", "root", "size", (F.col("size") - F.col("at")).alias("left")))
-    other = prefix.toDF("shingle", "other", "other_root", "other_size", "other_left")
+    groups = reliable_checkpoint(prefix.groupBy("shingle", "size", "left").agg(F.min("root").alias("low"), F.max("root").alias("high")))
+    others = groups.toDF("shingle", "other_size", "other_left", "other_low", "other_high")
     alike = F.least("left", "other_left") >= similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-9
-    return prefix.join(other, (prefix["shingle"] == other["shingle"]) & (F.col("root") < F.col("other_root")) & alike).select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    matching = reliable_checkpoint(groups.join(others, "shingle").where(alike & (F.col("low") < F.col("other_high"))).select(
+        "shingle", "size", "left", "other_size", "other_left"))
+    other = prefix.toDF("shingle", "other", "other_root", "other_size", "other_left")
+    return prefix.join(broadcast_within(matching), ["shingle", "size", "left"]).join(other, ["shingle", "other_size", "other_left"]).where(
+        "root < other_root").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def _rooted(docs: DataFrame, text: str, key: str, similarity: float) -> DataFrame:
@@ -214,7 +219,8 @@ def _rooted(docs: DataFrame, text: str, key: str, similarity: float) -> DataFram
     sketches = reliable_checkpoint(
         docs.select(F.col(key).alias("id"), F.xxhash64(content).alias("text_hash"), _sketch(content).alias("sketch"))
         .select("id", "text_hash", F.coalesce("sketch.node", "text_hash").alias("node"), "sketch.bands"))
-    classes = _classes(docs, sketches, content, similarity)
+    # A class of copies may hold a large share of all rows, so rows stay where they are while the classes are small enough.
+    classes = broadcast_within(_classes(docs, sketches, content, similarity))
     return sketches.select("id", "text_hash", "node").join(classes, "node", "left").select(
         "id", "text_hash", F.coalesce("root", "node").alias("root"))
 
@@ -223,7 +229,11 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     """One row for each document: its id, ``class_id`` (the smallest id of its class) and ``class_size``."""
     rows = reliable_checkpoint(_rooted(docs, text, key, similarity))
     groups = rows.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rows.join(groups, "root").select(F.col("id").alias(key), "class_id", "class_size")
+    # Most texts are alone in their class and need no other row.
+    several = broadcast_within(reliable_checkpoint(groups.where("class_size > 1")))
+    return rows.join(several, "root", "left").select(
+        F.col("id").alias(key), F.when(F.col("class_size").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"))
 
 
 def text_versions(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -236,7 +246,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     """The documents without near-duplicates: of each class, the one with the smallest id stays."""
     rows = reliable_checkpoint(_rooted(docs, text, key, similarity))
     one = F.struct("id", "text_hash")
-    stays = rows.groupBy("root").agg(F.min(one).alias("stays"))
+    stays = broadcast_within(reliable_checkpoint(rows.groupBy("root").agg(F.min(one).alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")))
     goes = reliable_checkpoint(rows.join(stays, "root").where(~one.eqNullSafe(F.col("stays"))).select("id", "text_hash").distinct())
     repeated = reliable_checkpoint(rows.groupBy("id", "text_hash").count().where("count > 1").select("id", "text_hash"))
     text_hash = F.xxhash64(F.coalesce(docs[text].cast("string"), F.lit("")))

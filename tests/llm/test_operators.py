@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadgaze.llm import (
@@ -259,17 +260,70 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_are_judged_by_what_pages_like_them_hold(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(900):
+        junk = i % 3 == 0
+        url = f"http://shop{rnd.randint(1, 99)}.example.org/" + (f"{rnd.randint(10**7, 10**8)}?a=1&b=2&c=3" if junk else f"news/{invented(rnd, 1)}")
+        rows.append((i, url, f"<style>###</style><p>{invented(rnd, 20)}{' ### ***' * 9 * junk}</p>" if i < 600 else None, int(junk)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, label int")
+    labels = pages.select(url_filter.holds_junk(F.col("html")).alias("found"), "label").where("found is not null").collect()
+    assert len(labels) == 600 and all(r.found == r.label for r in labels)
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.holds_junk(F.col("html"))).collect()}
+    assert np.mean([(found[i] == "block") == bool(junk) for i, _, _, junk in rows[600:]]) > 0.97
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    rnd = random.Random(12)
+    texts = []
+    for _ in range(25):
+        base = invented(rnd, rnd.randint(12, 150)).split()
+        for edits in (0, 1, 1, 2, 3, 6):
+            own = list(base)
+            for _ in range(edits):
+                own[rnd.randrange(len(own))] = invented(rnd, 1)
+            texts.append(" ".join(own))
+    common = invented(rnd, 14)
+    texts += [f"{common} {invented(rnd, 2)}" for _ in range(60)]
+    sets = [{tuple(own[i : i + 5]) for i in range(len(own) - 4)} for own in map(words, texts)]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert [found[i] for i in range(len(texts))] == [(r, root.count(r)) for r in root]
+    assert {r.doc_id for r in near_duplicates.drop_near_duplicates(table).collect()} == set(root)
+
+
+def test_kinds_of_toxicity_follow_the_words_of_flagged_texts(spark):
+    rnd = random.Random(7)
+    # Made-up abuse of two kinds, and harmless texts.
+    said = {0: ("vile", "rotten", "filthy"), 1: ("burn", "smash", "crush")}
+    kinds = [i % 5 if i % 5 < 2 and i % 25 else (0 if i % 25 == 0 else None) for i in range(900)]
+    rows = [(i, invented(rnd, 30) + ("" if k is None else " " + " ".join(rnd.sample(said[k], 2))), int(k is not None)) for i, k in enumerate(kinds)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = toxicity.train_on_flags(table.select("doc_id", "text"), table.where("doc_id < 600"))
+    scored = table.where("doc_id >= 600").select("doc_id", toxicity.toxicity(table, chain, toxicity.CATEGORIES).alias("p")).collect()
+    guesses = [(r.p.kind_1 >= 0.5, r.p.kind_2 >= 0.5) for r in scored]
+    wanted = [(kinds[r.doc_id] == 0, kinds[r.doc_id] == 1) for r in scored]
+    assert max(np.mean([g == w for g, w in zip(guesses, wanted)]), np.mean([g == w[::-1] for g, w in zip(guesses, wanted)])) > 0.95
+
+
 def test_classifiers_on_held_out_rows(spark, docs, none):
     rnd = random.Random(2)
     rows = [(i, invented(rnd, 40) + (" awful nasty" if i % 4 == 0 else "") + (" |||" * 40 if i % 5 == 0 else ""), int(i % 4 == 0), int(i % 5 != 0)) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
     labels, train = table.select("doc_id", "toxic", "quality"), "doc_id < 400"
-    chain = toxicity.train(table.select("doc_id", "text"), labels.where(train), toxicity.abuse_categories())
+    chain = toxicity.train_on_flags(table.select("doc_id", "text"), labels.where(train))
     scored = table.where("doc_id >= 400").withColumn("p", toxicity.toxicity(table, chain, toxicity.CATEGORIES)["toxic"])
     assert np.mean([(r.p >= toxicity.REJECT_FROM) == r.toxic for r in scored.collect()]) > 0.97
     # Columns named like the labels, here with wrong values, change nothing.
     named = table.select("doc_id", "text", (1 - table.toxic).alias("Toxic"), (1 - table.quality).alias("quality")).repartition(7)
-    for link, same in zip(chain, toxicity.train(named, labels.where(train), toxicity.abuse_categories())):
+    for link, same in zip(chain, toxicity.train_on_flags(named, labels.where(train))):
         assert np.allclose(link.words, same.words)
     machine = quality.train(named, labels.where(train), "quality")
     scored = table.where("doc_id >= 400").withColumn("p", quality.quality(table, machine))
