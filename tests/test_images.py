@@ -6,14 +6,17 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from roadgaze.functions.paths import origin_parts
-from roadgaze.functions.pixels import gray_array, gray_bytes, resized
+from roadgaze.functions.pixels import gray_array, gray_bytes, gray_pixels, pixels_of_bytes, resized
 from roadgaze.functions.png import PngError, decode_png
 from roadgaze.plans.photos import checked_records, class_record_rows, image_scan_of, photo_failure_reason
+from roadgaze.session import IMAGE_BATCH_BYTES
 from roadgaze.sources.images import decode_files
+from roadgaze.sources.tables import read_table
 
 
 def _chunk(kind: bytes, body: bytes) -> bytes:
@@ -266,3 +269,22 @@ def test_decoder_matches_spark_image_source(spark):
     names = {r.name for r in read_image_folders(spark, root).select(
         origin_parts(F.col("image.origin"))["name"].alias("name")).collect()}
     assert "g x+y.png" in names
+
+
+def test_images_reach_python_in_batches_of_bounded_size(spark, tmp_path):
+    raster = b"\x07" * 300_000
+    listed = spark.range(80).select(F.concat(F.lit("a"), "id").alias("path"), F.lit(raster).alias("content"))
+    listed.coalesce(1).write.parquet(str(tmp_path / "photo_files.parquet"))
+
+    def batch_bytes(content: pd.Series) -> pd.Series:
+        return pd.Series([int(content.str.len().sum())] * len(content))
+
+    files = read_table(spark, str(tmp_path), "photo_files").coalesce(1)
+    sizes = [r[0] for r in files.select(F.pandas_udf(batch_bytes, "long")("content")).collect()]
+    assert len(sizes) == 80 and max(sizes) <= IMAGE_BATCH_BYTES + 2 * len(raster)
+
+
+def test_pixel_lists_keep_missing_and_empty_images(spark):
+    rows = [(1, None), (2, b""), (3, bytes([0, 200, 255]))]
+    found = spark.createDataFrame(rows, "id int, gray binary").coalesce(1).select("id", pixels_of_bytes("gray"), gray_pixels("gray", F.lit(1)))
+    assert sorted(map(tuple, found.collect())) == [(1, None, None), (2, [], []), (3, [0, 200, 255], [0, 200, 255])]
