@@ -7,7 +7,7 @@ as ``(prediction,label)`` lines and its rejected lines with reasons in a new run
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -131,10 +131,10 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str, width: int =
         Window.partitionBy().orderBy(F.col("importance").desc(), F.col("feature"))))
 
 
-def score_with_all(train: DataFrame, test: DataFrame, keep: list[str], key: str = "line_id") -> DataFrame:
+def score_with_all(train: DataFrame, test: DataFrame, keep: list[str], key: str = "line_id", at_once: int = clf.FITS_AT_ONCE) -> DataFrame:
     """``keep`` columns of the test rows with ``NB``, ``LR``, ``DT`` and ``RF`` predictions of models fit on ``train``."""
     fitted_nb = nb.fit_naive_bayes(train)
-    models = {kind: clf.fit(kind, train, key) for kind in ("LR", "DT", "RF")}
+    models = clf.fit_each(("LR", "DT", "RF"), train, key, at_once)
     scored = nb.score(fitted_nb, test, keep=[*keep, "features"]).withColumnRenamed("prediction", "NB")
     for kind, model in models.items():
         scored = clf.predict(model, scored, keep=[c for c in scored.columns if c != "features"], prefix=kind)
@@ -171,16 +171,17 @@ def cross_validated_accuracy(spark: SparkSession, tables_dir: str, width: int =
     checked = write_table(checked_lines(lines, width), new_run_dir(spark, "folds"))
     rows = checked.where(F.col("reason").isNull())
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}  # one row per fold
-    found = []
-    for fold in range(1, folds + 1):
+
+    def accuracy_on(fold: int) -> DataFrame:
         here = F.col("fold") == fold
         if sizes.get(fold) and sum(sizes.values()) > sizes[fold]:
-            found.append(accuracy_of_all(score_with_all(rows.where(~here), rows.where(here), ["fold", "label"]), ["fold"]))
-        else:  # nothing to score, or nothing to learn from
-            correct = 0 if sum(sizes.values()) else None
-            empty = [(kind, fold, sizes.get(fold, 0), None if sizes.get(fold) else correct, None) for kind in OUTPUT_FOLDERS]
-            found.append(spark.createDataFrame(empty, "model string, fold int, test_rows long, correct long, accuracy double"))
-    return reduce(DataFrame.unionByName, found)
+            return accuracy_of_all(score_with_all(rows.where(~here), rows.where(here), ["fold", "label"], at_once=1), ["fold"])
+        # Nothing to score, or nothing to learn from.
+        correct = 0 if sum(sizes.values()) else None
+        empty = [(kind, fold, sizes.get(fold, 0), None if sizes.get(fold) else correct, None) for kind in OUTPUT_FOLDERS]
+        return spark.createDataFrame(empty, "model string, fold int, test_rows long, correct long, accuracy double")
+
+    return reduce(DataFrame.unionByName, clf.run_together(spark, [partial(accuracy_on, fold) for fold in range(1, folds + 1)]))
 
 
 def run_on_files(spark: SparkSession, train_paths: str | list[str], test_paths: str | list[str],

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +129,27 @@ def test_model_settings():
     assert (clf.TREE_SETTINGS["maxDepth"], clf.TREE_SETTINGS["maxBins"]) == (5, 32)
     assert (clf.FOREST_SETTINGS["numTrees"], clf.FOREST_SETTINGS["maxDepth"],
             clf.FOREST_SETTINGS["maxBins"], clf.FOREST_SETTINGS["seed"]) == (100, 30, 34, 12345)
+
+
+def test_large_tables_train_in_few_partitions(spark):
+    """Each partition counts for every node of a forest, so their number must grow far slower than the rows."""
+    rows = spark.range(200_000).select(F.array_repeat(F.lit(1.0), 1_000).alias("features"))
+    assert clf.layout_partitions(rows.limit(1)) == clf.layout_partitions(rows) == 4
+
+
+def test_models_are_fitted_at_the_same_time(spark):
+    both = Barrier(2, timeout=60)
+
+    def task(name):
+        both.wait()  # fails unless another task runs
+        return name
+
+    assert clf.run_together(spark, [partial(task, name) for name in "abcd"], at_once=2) == list("abcd")
+
+
+def test_models_fitted_together_equal_models_fitted_alone(spark):
+    train = separable_rows(spark).where("split = 'train'")
+    together = clf.fit_each(("LR", "DT", "RF"), train)
+    assert list(together) == ["LR", "DT", "RF"]
+    assert together["DT"].toDebugString.split("\n", 1)[1] == clf.fit("DT", train).toDebugString.split("\n", 1)[1]
+    assert [t.numNodes for t in together["RF"].trees] == [t.numNodes for t in clf.fit("RF", train).trees]
