@@ -15,7 +15,7 @@ from roadgaze.operators import classifiers as clf
 from roadgaze.operators import naive_bayes as nb
 from roadgaze.operators.split import with_fold
 from roadgaze.plans.records import checked_lines, record_lines
-from roadgaze.session import new_run_dir, reliable_checkpoint
+from roadgaze.session import new_run_dir
 from roadgaze.sources.sinks import write_table
 
 #: For each kind of model the setting that is tried and its values; the usual one comes first.
@@ -29,14 +29,11 @@ SETTINGS = {
 
 def fit_settings(train: DataFrame, wanted: list[tuple[str, float]], key: str = "line_id") -> dict:
     """A model for each wanted (kind, value); all but naive Bayes share one stored training layout."""
-    shared = reliable_checkpoint(clf.training_layout(train, key)) if any(kind != "NB" for kind, _ in wanted) else None
-    found = {}
-    for kind, value in wanted:
-        if kind == "NB":
-            found[kind, value] = nb.fit_naive_bayes(train, smoothing=value)
-        else:
-            found[kind, value] = clf.ESTIMATORS[kind]().setParams(**{SETTINGS[kind][0]: value}).fit(shared)
-    return found
+    found = {(kind, value): nb.fit_naive_bayes(train, smoothing=value) for kind, value in wanted if kind == "NB"}
+    # Forests take longest, so they start first.
+    others = sorted((which for which in wanted if which[0] != "NB"), reverse=True)
+    models = clf.fit_several([(kind, {SETTINGS[kind][0]: value}) for kind, value in others], train, key) if others else []
+    return found | dict(zip(others, models))
 
 
 def count_correct(models: dict, rows: DataFrame) -> dict:
