@@ -43,8 +43,8 @@ def class_ranking_quality(spark: SparkSession, tables_dir: str, width: int = DEF
         scores = nb.score(fitted, test, keep=["label"], with_scores=True)
         found = [scores.select("label", F.inline(_ranked("NB", labels, {k: log_odds(F.col("scores"), i) for i, k in enumerate(labels)})))]
         vectors = test.select("label", array_to_vector("features").alias("features"))
-        for kind in ("LR", "DT", "RF"):
-            chances = clf.fit(kind, train).transform(vectors).select("label", vector_to_array("probability").alias("p"))
+        for kind, model in clf.fit_each(("LR", "DT", "RF"), train).items():
+            chances = model.transform(vectors).select("label", vector_to_array("probability").alias("p"))
             found.append(chances.select("label", F.inline(_ranked(kind, labels, {k: F.get("p", k) for k in labels}))))
     else:
         found = [test.select("label", F.inline(_ranked(kind, [], {}))) for kind in OUTPUT_FOLDERS]
