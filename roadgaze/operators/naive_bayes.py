@@ -89,7 +89,9 @@ def fit_naive_bayes(train: DataFrame, label: str = "label", features: str = "fea
 def save_model(fitted: FittedNaiveBayes, spark: SparkSession, path: str) -> None:
     """Save the model, then its labels, so that a complete ``labels`` folder stands for a complete model."""
     fitted.model.write().overwrite().save(f"{path}/model")
-    labels = spark.createDataFrame([(float(x),) for x in fitted.labels], "label double")
+    # Literals need no Python on the executors, unlike local rows, for which each would start further workers.
+    values = F.array(*[F.lit(float(x)) for x in fitted.labels]).cast("array<double>")
+    labels = spark.range(1).select(F.explode(values).alias("label"))
     labels.write.mode("overwrite").parquet(f"{path}/labels")
 
 

@@ -288,3 +288,16 @@ def test_pixel_lists_keep_missing_and_empty_images(spark):
     rows = [(1, None), (2, b""), (3, bytes([0, 200, 255]))]
     found = spark.createDataFrame(rows, "id int, gray binary").coalesce(1).select("id", pixels_of_bytes("gray"), gray_pixels("gray", F.lit(1)))
     assert sorted(map(tuple, found.collect())) == [(1, None, None), (2, [], []), (3, [0, 200, 255], [0, 200, 255])]
+
+
+def test_pixels_leave_python_in_small_batches(spark, tmp_path):
+    raster = b"\x07" * 300_000
+    listed = spark.range(80).select(F.concat(F.lit("a"), "id").alias("path"), F.lit(raster).alias("content"))
+    listed.coalesce(1).write.parquet(str(tmp_path / "photo_files.parquet"))
+
+    def integer_bytes(content: pd.Series) -> pd.Series:
+        return pd.Series([4 * int(content.str.len().sum())] * len(content))
+
+    files = read_table(spark, str(tmp_path), "photo_files").coalesce(1)
+    sizes = [r[0] for r in files.select(F.pandas_udf(integer_bytes, "long")("content")).collect()]
+    assert len(sizes) == 80 and max(sizes) <= 8 << 20
