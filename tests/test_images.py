@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import struct
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -301,3 +303,18 @@ def test_pixels_leave_python_in_small_batches(spark, tmp_path):
     files = read_table(spark, str(tmp_path), "photo_files").coalesce(1)
     sizes = [r[0] for r in files.select(F.pandas_udf(integer_bytes, "long")("content")).collect()]
     assert len(sizes) == 80 and max(sizes) <= 8 << 20
+
+
+def test_image_functions_load_no_pandas():
+    """Every Python worker of an executor would hold pandas, so their memory would grow by a third."""
+    code = """
+import sys
+import pyarrow as pa
+from roadgaze.functions import pixels, png
+data = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(bytes([0, 0, 0, 0, 3, 0, 0, 0])), pa.py_buffer(bytes(3))])
+channels = pa.Array.from_buffers(pa.int32(), 1, [None, pa.py_buffer(bytes([3, 0, 0, 0]))])
+for function, given in ((pixels._gray_bytes, (data, channels)), (pixels._gray_pixels, (data, channels)), (pixels._bytes_to_pixels, (data,)), (png._decoded, (data,))):
+    assert len(function(*given)) == 1
+    assert "pandas" not in sys.modules, function
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=120)
