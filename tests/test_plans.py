@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from roadgaze.operators import naive_bayes as nb
+from roadgaze.operators import ranking
 from roadgaze.operators.split import with_split
 from roadgaze.plans import photos, predictions, records
 
@@ -50,3 +51,9 @@ def test_record_parse_filters_stay_above_the_parse(spark, sf001):
     assert "split(" not in scan
     assert "Generate inline" in text
 
+
+def test_positions_are_numbered_without_python_workers(spark, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(ranking, "reliable_checkpoint", lambda df: numbered.append(plan(df)) or df)
+    ranking.group_positions(spark.range(10).selectExpr("id % 2 AS g", "id AS o"), "g", "o")
+    assert len(numbered) == 1 and "InPandas" not in numbered[0]
