@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgaze.functions.paths import file_parts
-from roadgaze.functions.pixels import gray_pixels
 from roadgaze.functions.predictions import is_correct, parsed_prediction_columns, run_folder
 from roadgaze.functions.records import DEFAULT_WIDTH, record_prefix, record_set, with_parsed_records
 from roadgaze.operators import naive_bayes as nb
@@ -28,7 +27,7 @@ from roadgaze.operators.split import apply_cutoffs, train_count
 from roadgaze.plans.photos import checked_records, class_record_rows
 from roadgaze.plans.records import checked_lines
 from roadgaze.session import broadcast_within, path_exists, reliable_checkpoint
-from roadgaze.sources.images import decode_files
+from roadgaze.sources.images import decode_gray_files
 from roadgaze.streaming.versions import VersionedTable
 
 CHECKPOINT = "_checkpoint"
@@ -74,7 +73,7 @@ def run_photo_ingest(spark: SparkSession, files: DataFrame, out_dir: str, contin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rec_path = _batch_path(f"{out_dir}/records", batch_id)
-        checked_records(decode_files(batch)).write.mode("overwrite").parquet(rec_path)
+        checked_records(decode_gray_files(batch)).write.mode("overwrite").parquet(rec_path)
         saved, rejected = class_record_rows(spark.read.parquet(rec_path))
         saved_lines = saved.select(F.concat("folder", F.lit("_orig")).alias("target"), "line", "path")
         _write_lines_overwrite(saved_lines, _batch_path(f"{out_dir}/lines", batch_id))
@@ -146,10 +145,10 @@ def run_photo_scoring(spark: SparkSession, files: DataFrame, fitted: nb.FittedNa
     tw, th = size
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_files(batch)
+        decoded = decode_gray_files(batch)
         ok = decoded.where(F.col("error").isNull() & (F.col("width") == tw) & (F.col("height") == th))
         rows = ok.select("path", file_parts(F.col("path"))["label"].alias("label"),
-                         gray_pixels(F.col("data"), F.col("n_channels")).cast("array<double>").alias("features"))
+                         F.col("pixels").cast("array<double>").alias("features"))
         scored = nb.score(fitted, rows, keep=["path", "label"])
         scored.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/scores", batch_id))
 

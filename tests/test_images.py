@@ -17,7 +17,7 @@ from roadgaze.functions.pixels import gray_array, gray_bytes, gray_pixels, pixel
 from roadgaze.functions.png import PngError, decode_png
 from roadgaze.plans.photos import checked_records, class_record_rows, image_scan_of, photo_failure_reason
 from roadgaze.session import IMAGE_BATCH_BYTES
-from roadgaze.sources.images import decode_files
+from roadgaze.sources.images import decode_files, decode_gray_files
 from roadgaze.sources.tables import read_table
 
 
@@ -174,6 +174,18 @@ def test_each_file_is_decoded_once(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_one_python_step_turns_files_into_gray_records(spark):
+    """With a step each for decoding and gray, every task would keep two Python workers."""
+    images = [make_png(np.random.default_rng(n).integers(0, 256, (5, 4, 3), dtype=np.uint8), 2) for n in range(3)]  # made up for the test
+    files = spark.createDataFrame(
+        [(f"file:/landing/b1/{folder}/{n}.png", None, len(c), bytearray(c))
+         for n, (folder, c) in enumerate([("c1", images[0]), ("c2", images[1]), ("c3", b"junk"), ("misc", images[2]), ("c4", b"")])],
+        "path string, modificationTime timestamp, length bigint, content binary")
+    checked = checked_records(decode_gray_files(files))
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(map(str, checked.collect())) == sorted(map(str, checked_records(decode_files(files)).collect()))
+
+
 def test_decode_files_and_records(spark):
     rgb = np.array([[[255, 0, 0], [0, 255, 0]], [[0, 0, 255], [255, 255, 255]]], dtype=np.uint8)
     files = [
@@ -313,7 +325,7 @@ import pyarrow as pa
 from roadgaze.functions import pixels, png
 data = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(bytes([0, 0, 0, 0, 3, 0, 0, 0])), pa.py_buffer(bytes(3))])
 channels = pa.Array.from_buffers(pa.int32(), 1, [None, pa.py_buffer(bytes([3, 0, 0, 0]))])
-for function, given in ((pixels._gray_bytes, (data, channels)), (pixels._gray_pixels, (data, channels)), (pixels._bytes_to_pixels, (data,)), (png._decoded, (data,))):
+for function, given in ((pixels._gray_bytes, (data, channels)), (pixels._gray_pixels, (data, channels)), (pixels._bytes_to_pixels, (data,)), (png._decoded, (data,)), (png._decoded_gray, (data,))):
     assert len(function(*given)) == 1
     assert "pandas" not in sys.modules, function
 """
