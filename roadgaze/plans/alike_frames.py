@@ -7,21 +7,27 @@ across classes and collections, and the split takes whole groups.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadgaze.functions.arrow_arrays import int_array, int_values
 from roadgaze.operators import naive_bayes as nb
 from roadgaze.operators.alike import alike_prints, component_roots
 from roadgaze.operators.ranking import group_positions
 from roadgaze.operators.split import is_train
 from roadgaze.plans.photo_models import holdout_accuracy
 from roadgaze.plans.photos import DEFAULT_SIZE, image_resize
-from roadgaze.session import broadcast_within, new_run_dir, reliable_checkpoint
+from roadgaze.session import broadcast_within, new_run_dir, reliable_checkpoint, ship_by_value
 from roadgaze.sources.sinks import write_table
 
+# By name, every Python worker would load this module, and pandas and Spark ML with it.
+ship_by_value(sys.modules[__name__])
+
 #: Cells in each direction, the bits that compare neighbours in a row, and how many may differ in alike photos.
 CELLS, PRINT_BITS, MOST_DIFFERENT = 8, 56, 6
 
@@ -33,11 +39,11 @@ def frame_print(pixels: np.ndarray, width: int, height: int) -> int:
     return int(brighter @ (1 << np.arange(PRINT_BITS, dtype=np.int64)))
 
 
-def _prints(pixels: pd.Series) -> pd.Series:
-    return pd.Series([frame_print(p, *DEFAULT_SIZE) for p in pixels], dtype="int64")
+def _prints(pixels: pa.Array) -> pa.Array:
+    return int_array([frame_print(int_values(p), *DEFAULT_SIZE) for p in pixels], np.int64)
 
 
-frame_prints = F.pandas_udf(_prints, T.LongType())
+frame_prints = F.arrow_udf(_prints, T.LongType())
 
 
 def alike_groups(images: DataFrame, most: int = MOST_DIFFERENT) -> DataFrame:

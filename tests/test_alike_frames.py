@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from roadgaze.operators.alike import component_roots
@@ -68,6 +71,25 @@ def test_prints_compare_neighbouring_cells():
     assert alike_frames.frame_print(pixels.ravel(), 32, 24) == 1 + (1 << 55)
 
 
+def test_prints_load_no_pandas(spark):
+    """Every Python worker of an executor would hold pandas and all that the job's module loads."""
+    frames = np.random.default_rng(3).integers(0, 256, (40, 768))  # made up for the test
+    rows = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(frames)], "id int, pixels array<int>")
+    found = rows.repartition(3).select("id", alike_frames.frame_prints("pixels")).collect()
+    assert {r[0]: r[1] for r in found} == {i: alike_frames.frame_print(f, 32, 24) for i, f in enumerate(frames)}
+
+    code = """
+import pickle, sys
+import pyarrow as pa
+prints = pickle.load(sys.stdin.buffer)
+pixels = pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), 2, [None, pa.py_buffer(bytes([0, 0, 0, 0, 0, 3, 0, 0]))]),
+                                  pa.Array.from_buffers(pa.int32(), 768, [None, pa.py_buffer(bytes(4 * 768))]))
+assert len(prints(pixels)) == 1
+assert "pandas" not in sys.modules
+"""
+    subprocess.run([sys.executable, "-c", code], input=cloudpickle.dumps(alike_frames._prints), check=True, timeout=120)
+
+
 def test_photos_without_alike_ones_split_as_usual(spark, sf001):
     rows = alike_frames.alike_frames_job(spark, sf001).collect()
     assert all((r.prediction is None) == (r.split == "train") for r in rows)
