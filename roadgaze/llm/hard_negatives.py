Score hard negatives with fewer primes and skip rows that cannot win

Symptom: hard_negatives spent most of its CPU in Python workers, far more than the matrix products need.
Evidence: Each block of scores went through several modulo steps on 64-bit integers for primes of 10 bits, took about 20 times as long as one float64 product, and was then searched in full for every list; Arrow conversions also loaded pandas into each worker.
Fix: The residue number system uses primes of 22 bits in float64, so short vectors need one; positives are scored only against rows of their own label, full lists pass over rows below their last score, and workers no longer load pandas.
Effect: at 0.6 GB of input CPU 230 -> 216 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 4392 -> 1583 s, shuffle 3.92 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 0.6 GB of input CPU 215 -> 199 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -1,7 +1,7 @@
 """Hard negatives: for each anchor and each of its positives, the most similar rows of other labels that are not too similar.
 
 Vectors are scaled to whole numbers, and a score is an exact inner product. It is computed in a residue number
-system: both matrices are reduced modulo a few small primes, multiplied in float32 (where such sums are exact), and
+system: both matrices are reduced modulo up to three primes, multiplied in float64 (where such sums are exact), and
 the scores are put together from their residues. Only as many primes are used as the lengths of the vectors ask for.
 
 Anchors and rows are dealt into cells, each a bounded number of anchors with a share of the rows. A task reads a
@@ -25,24 +25,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadgaze.functions.arrow_arrays import int_array
 from roadgaze.session import reliable_checkpoint
 
-#: With residues of at most half a prime, sums of 64 products stay below 2**24, where float32 is exact.
-PRIMES = (1021, 1019, 1013, 1009, 997, 991, 983)
-EXACT_PRODUCTS = 64
+#: With residues of at most half a prime, sums of 256 products stay below 2**50, where float64 is exact and so is the rounding of their quotients.
+PRIMES = (4194301, 4194287, 4194277)
+EXACT_PRODUCTS = 256
 LONGEST = 2.0**62
 
 ANCHORS_PER_CELL = 4_096
 ROWS_PER_CELL = 4_096
 #: Scores that are computed at once.
-SCORES_AT_ONCE = 1 << 20
+SCORES_AT_ONCE = 1 << 18
 NONE = np.iinfo(np.int64).min
 
 
 def _centred(values: np.ndarray, prime: int) -> np.ndarray:
     """Residues between minus and plus half of the prime."""
-    rest = np.mod(values, prime)
-    return np.where(rest > prime // 2, rest - prime, rest)
+    rest = values / prime
+    np.rint(rest, out=rest)
+    rest *= -prime
+    rest += values
+    return rest
 
 
 def exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -56,53 +60,70 @@ def exact_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         covered *= PRIMES[used]
         used += 1
     digits = []
-    for number, prime in enumerate(PRIMES[: max(used, 1)]):
-        a, b = (_centred(m, prime).astype(np.float32) for m in (left, right))
-        rest = np.zeros((len(left), len(right)), np.int64)
+    for prime in PRIMES[:used]:
+        a, b = _centred(left, prime), _centred(right, prime)
+        rest = np.zeros((len(left), len(right)))
         for start in range(0, width, EXACT_PRODUCTS):
-            rest += (a[:, start : start + EXACT_PRODUCTS] @ b[:, start : start + EXACT_PRODUCTS].T).astype(np.int64)
+            rest = _centred(rest + a[:, start : start + EXACT_PRODUCTS] @ b[:, start : start + EXACT_PRODUCTS].T, prime)
         # The next digit of the score in the mixed base of the primes, again centred, so signs need no care.
         for known, smaller in zip(digits, PRIMES):
-            rest = _centred(rest, prime) - known
-            rest *= pow(smaller, -1, prime)
-        digits.append(_centred(rest, prime))
-    score = digits[-1]
+            rest = _centred((rest - known) * pow(smaller, -1, prime), prime)
+        digits.append(rest)
+    score = digits[-1].astype(np.int64)
     for number in range(len(digits) - 2, -1, -1):
-        score = score * PRIMES[number] + digits[number]
+        score = score * PRIMES[number] + digits[number].astype(np.int64)
     return score
 
 
 class Best:
-    """The ``count`` best rows of each of several lists: highest score first, then smallest id. A pair of id and score counts once."""
-
-    def __init__(self, count: int):
-        self.count = count
-        self.lists = self.scores = self.ids = np.zeros(0, np.int64)
-
-    def add(self, scores: np.ndarray, ids: np.ndarray, lists: np.ndarray) -> None:
-        """``scores`` has a row for each of ``lists`` and a column for each of ``ids``; ``NONE`` marks rows that don't count."""
-        if scores.shape[1] > self.count:
-            least = np.partition(scores, scores.shape[1] - self.count, axis=1)[:, scores.shape[1] - self.count]
-        else:
-            least = np.full(len(scores), NONE)
-        row, column = np.nonzero((scores >= least[:, None]) & (scores != NONE))
-        self._keep(np.concatenate([self.lists, lists[row]]), np.concatenate([self.scores, scores[row, column]]), np.concatenate([self.ids, ids[column]]))
-
-    def _keep(self, lists: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """The ``count`` best rows of each of several lists: highest score first, then smallest id. A pair of id and score counts once.
+
+    ``least`` holds the smallest score that each list takes. It rises to the last score of a full list, so that most later rows are passed over.
+    """
+
+    def __init__(self, least: np.ndarray, count: int):
+        self.least, self.count = least, count
+        self.kept = tuple(np.zeros(0, np.int64) for _ in range(3))
+        self.new, self.waiting = [], 0
+
+    def add(self, scores: np.ndarray, ids: np.ndarray, lists: np.ndarray, allowed: np.ndarray) -> None:
+        """``scores`` and ``allowed`` have a row for each of ``lists`` and a column for each of ``ids``."""
+        good = allowed & (scores >= self.least[lists][:, None])
+        many = np.flatnonzero(np.count_nonzero(good, axis=1) > self.count)
+        if len(many):
+            found = np.where(good[many], scores[many], NONE)
+            good[many] = found >= np.partition(found, -self.count, axis=1)[:, -self.count, None]
+        row, column = np.nonzero(good)
+        self.new.append((lists[row], scores[row, column], ids[column]))
+        self.waiting += len(row)
+        # Sorting only once as many rows wait as are kept bounds both memory and time.
+        if self.waiting > len(self.kept[0]):
+            self.rows()
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """List, score and id of the best rows so far."""
+        lists, scores, ids = (np.concatenate(x) for x in zip(self.kept, *self.new))
         order = np.lexsort((ids, -scores, lists))
         lists, scores, ids = lists[order], scores[order], ids[order]
         new = np.ones(len(lists), bool)
         new[1:] = (lists[1:] != lists[:-1]) | (scores[1:] != scores[:-1]) | (ids[1:] != ids[:-1])
         lists, scores, ids = lists[new], scores[new], ids[new]
         rank = np.arange(len(lists)) - np.searchsorted(lists, lists)
+        last = rank == self.count - 1
+        self.least[lists[last]] = scores[last]
         kept = rank < self.count
-        self.lists, self.scores, self.ids = lists[kept], scores[kept], ids[kept]
+        self.kept = lists[kept], scores[kept], ids[kept]
+        self.new, self.waiting = [], 0
+        return self.kept
 
 
 def _matrix(vectors: pa.Array, scale: int) -> np.ndarray:
     """Scaled whole numbers, one row for each vector, shorter ones filled up with zeros."""
-    lengths = np.diff(vectors.offsets.to_numpy())
-    values = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale)
+    lengths = np.diff(np.from_dlpack(vectors.offsets))
+    flat = vectors.flatten()
+    # DLPack has no decimals; for other numbers it spares each Python worker from loading pandas, as to_numpy would.
+    numbers = flat.to_numpy(zero_copy_only=False) if pa.types.is_decimal(flat.type) else np.from_dlpack(flat)
+    values = np.floor(numbers.astype(np.float64) * scale)
     out = np.zeros((len(vectors), int(lengths.max(initial=0))))
     out[np.arange(out.shape[1]) < lengths[:, None]] = values
     return out
@@ -121,7 +142,7 @@ def _read(batch: pa.RecordBatch, scale: int) -> Part:
     ids, labels, vectors, positives = (batch.column(batch.schema.get_field_index(c)) for c in ("id", "label", "vector", "positives"))
     matrix = _matrix(vectors, scale)
     short = (matrix * matrix).sum(1) < LONGEST
-    return Part(ids.to_numpy()[short], labels.to_numpy()[short], matrix[short], [p for p, s in zip(positives.to_pylist(), short) if s])
+    return Part(np.from_dlpack(ids)[short], np.from_dlpack(labels)[short], matrix[short], [p for p, s in zip(positives.to_pylist(), short) if s])
 
 
 def _joined(parts: list[Part]) -> Part:
@@ -134,7 +155,7 @@ def _cells(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[tuple[int,
     """Number and anchors of each cell with its rows, slice by slice. In a cell, anchors come before rows."""
     cell, anchors = None, []
     for batch in batches:
-        kinds = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+        kinds = np.stack([np.from_dlpack(batch.column(0)), np.from_dlpack(batch.column(1))])
         edges = np.flatnonzero((kinds[:, 1:] != kinds[:, :-1]).any(0)) + 1
         for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)]):
             if start == end:
@@ -154,28 +175,33 @@ def _cells(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[tuple[int,
 def _search(dealt: DataFrame, scale: int, count: int, window: tuple[int, int] | None) -> DataFrame:
     """The best rows of each anchor in each cell: of its own label, or of others within the window of each of its positives."""
 
-    def positives_in(anchors: Part, rows: Part, scores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        other = anchors.ids[:, None] != rows.ids
-        yield np.arange(len(anchors.ids)), other & (anchors.labels[:, None] == rows.labels)
-
-    def negatives_in(anchors: Part, rows: Part, scores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def windows(anchors: Part) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest and the greatest score for each place among the positives and each anchor. No score fits where there is no positive."""
+        low, high = np.full((2, max(map(len, anchors.positives), default=0), len(anchors.ids)), NONE)
+        for anchor, found in enumerate(anchors.positives):
+            for place, positive in enumerate(found):
+                low[place, anchor] = -(-window[0] * positive["score"] // 100)
+                high[place, anchor] = window[1] * positive["score"] // 100
+        return low, high
+
+    def add_positives(best: Best, anchors: Part, rows: Part) -> None:
+        for label in np.intersect1d(anchors.labels, rows.labels):
+            a, r = np.flatnonzero(anchors.labels == label), np.flatnonzero(rows.labels == label)
+            best.add(exact_scores(anchors.matrix[a], rows.matrix[r]), rows.ids[r], a, anchors.ids[a, None] != rows.ids[r])
+
+    def add_negatives(best: Best, anchors: Part, rows: Part, high: np.ndarray) -> None:
+        scores = exact_scores(anchors.matrix, rows.matrix)
         other = (anchors.ids[:, None] != rows.ids) & (anchors.labels[:, None] != rows.labels)
-        for place in range(max(map(len, anchors.positives), default=0)):
-            has = np.array([i for i, p in enumerate(anchors.positives) if len(p) > place], np.int64)
-            found = [anchors.positives[i][place]["score"] for i in has]
-            # The window's ends in whole numbers.
-            low = np.array([-(-window[0] * s // 100) for s in found], np.int64)[:, None]
-            high = np.array([window[1] * s // 100 for s in found], np.int64)[:, None]
-            inside = np.zeros_like(other)
-            inside[has] = other[has] & (scores[has] >= low) & (scores[has] <= high)
-            yield np.arange(len(anchors.ids)) + place * len(anchors.ids), inside
+        for place, highest in enumerate(high):
+            best.add(scores, rows.ids, np.arange(len(anchors.ids)) + place * len(anchors.ids), other & (scores <= highest[:, None]))
 
     def rows_of(anchors: Part, best: Best) -> pa.RecordBatch:
-        place, anchor = np.divmod(best.lists, max(1, len(anchors.ids)))
-        positives = [anchors.positives[a][p] if window else None for a, p in zip(anchor.tolist(), place.tolist())]
-        return pa.RecordBatch.from_arrays([
-            pa.array(anchors.ids[anchor]), pa.array(positives, pa.struct([("score", pa.int64()), ("id", pa.int64())])),
-            pa.array(best.ids), pa.array(best.scores)], ["anchor_id", "positive", "id", "score"])
+        lists, scores, ids = best.rows()
+        place, anchor = np.divmod(lists, max(1, len(anchors.ids)))
+        positives = [anchors.positives[a][p] if window else {"score": None, "id": None} for a, p in zip(anchor.tolist(), place.tolist())]
+        columns = {"anchor_id": anchors.ids[anchor].tolist(), "positive_score": [p["score"] for p in positives], "positive_id": [p["id"] for p in positives],
+                   "id": ids.tolist(), "score": scores.tolist()}
+        return pa.RecordBatch.from_arrays([int_array(c, np.int64) for c in columns.values()], list(columns))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = anchors = best = None
@@ -183,14 +209,17 @@ def _search(dealt: DataFrame, scale: int, count: int, window: tuple[int, int] |
             if cell != at:
                 if best:
                     yield rows_of(anchors, best)
-                at, anchors, best = cell, found, Best(count)
-            scores = exact_scores(anchors.matrix, rows.matrix)
-            for lists, allowed in (negatives_in if window else positives_in)(anchors, rows, scores):
-                best.add(np.where(allowed, scores, NONE), rows.ids, lists)
+                at, anchors = cell, found
+                low, high = windows(anchors) if window else (np.full(len(anchors.ids), NONE), None)
+                best = Best(low.ravel(), count)
+            if window:
+                add_negatives(best, anchors, rows, high)
+            else:
+                add_positives(best, anchors, rows)
         if best:
             yield rows_of(anchors, best)
 
-    return dealt.mapInArrow(search, "anchor_id long, positive struct<score: long, id: long>, id long, score long")
+    return dealt.mapInArrow(search, "anchor_id long, positive_score long, positive_id long, id long, score long")
 
 
 def hard_negatives(embeddings: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, window: tuple[int, int] = (30, 90),
@@ -229,6 +258,5 @@ def hard_negatives(embeddings: DataFrame, is_anchor: Column, positives: int = 5,
     near = best(_search(dealt(anchors.select("*", unknown)), scale, positives, None), ["anchor_id"], positives)
     lists = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("score", "id")).alias("positives"))
     known = reliable_checkpoint(anchors.join(lists, "id"))
-    found = best(_search(dealt(known), scale, negatives, window), ["anchor_id", "positive"], negatives)
-    return found.select("anchor_id", F.col("positive.id").alias("positive_id"), "rank", F.col("id").alias("negative_id"),
-                        F.col("positive.score").alias("positive_score"), F.col("score").alias("negative_score"))
+    found = best(_search(dealt(known), scale, negatives, window), ["anchor_id", "positive_score", "positive_id"], negatives)
+    return found.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -7,9 +7,13 @@ import math
 import random
 import re
 import struct
+import subprocess
+import sys
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -159,3 +163,47 @@ def test_too_long_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [0.5, 0.0], 2), (3, [1e30, 0.0], 2), (10, [1e30, 0.0], 1)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     assert [tuple(r) for r in hn.hard_negatives(frame, F.col("vec_id") % 10 == 0).collect()] == [(0, 1, 1, 2, 65536, 32768)]
+
+
+def test_best_rows_of_many_batches():
+    """Full lists take only rows that can still get in; ties and repeated pairs count as in a full sort."""
+    rng = np.random.default_rng(4)
+    scores, ids, allowed = rng.integers(-20, 90, (3, 600)), rng.permutation(600), rng.random((3, 600)) < 0.8
+    best = hn.Best(np.array([hn.NONE, 10, 85]), 10)
+    for start in [*range(0, 600, 60), 540]:
+        part = slice(start, start + 60)
+        best.add(scores[:, part], ids[part], np.arange(3), allowed[:, part])
+    expected = []
+    for i, least in enumerate([hn.NONE, 10, 85]):
+        inside = allowed[i] & (scores[i] >= least)
+        expected += [(i, -s, n) for s, n in sorted(zip((-scores[i][inside]).tolist(), ids[inside].tolist()))[:10]]
+    assert list(zip(*(x.tolist() for x in best.rows()))) == expected
+    assert best.least.tolist() == [min(s for i, s, _ in expected if i == n) for n in range(3)]
+
+
+def test_search_loads_no_pandas():
+    """Every Python worker of an executor would load it for a second and hold it in memory."""
+    kinds = [("cell", pa.int64()), ("is_row", pa.int64()), ("id", pa.int64()), ("label", pa.int64()), ("vector", pa.list_(pa.float32())),
+             ("positives", pa.list_(pa.struct([("score", pa.int64()), ("id", pa.int64())])))]
+    rows = [(0, 0, 1, 5, [1.0, 0.5], None), (0, 1, 1, 5, [1.0, 0.5], None), (0, 1, 2, 5, [0.5], None), (0, 1, 3, 6, [1.0], None)]
+    batch = pa.RecordBatch.from_pylist([dict(zip([k for k, _ in kinds], r)) for r in rows], pa.schema(kinds))
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, batch.schema) as stream:
+        stream.write_batch(batch)
+    code = """
+import sys
+from types import SimpleNamespace
+import pyarrow as pa
+from roadgaze.llm import hard_negatives as hn
+search = hn._search(SimpleNamespace(mapInArrow=lambda found, schema: found), 256, 5, None)
+found = [b.to_pylist() for b in search(iter(pa.ipc.open_stream(sys.stdin.buffer)))]
+assert found == [[{"anchor_id": 1, "positive_score": None, "positive_id": None, "id": 2, "score": 32768}]], found
+assert "pandas" not in sys.modules
+"""
+    subprocess.run([sys.executable, "-c", code], input=sent.getvalue().to_pybytes(), check=True, timeout=120)
+
+
+def test_vectors_of_decimals_count_like_others(spark):
+    rows = [(i, [Decimal(i % 7) / 4, Decimal(3) / 4], i % 2) for i in range(30)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<decimal(10,4)>, label int")
+    assert sorted(map(tuple, hn.hard_negatives(frame, F.col("vec_id") % 10 == 0).collect())) == plain_negatives([(i, list(map(float, v)), lab) for i, v, lab in rows])
