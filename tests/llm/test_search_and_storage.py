@@ -207,3 +207,11 @@ def test_vectors_of_decimals_count_like_others(spark):
     rows = [(i, [Decimal(i % 7) / 4, Decimal(3) / 4], i % 2) for i in range(30)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<decimal(10,4)>, label int")
     assert sorted(map(tuple, hn.hard_negatives(frame, F.col("vec_id") % 10 == 0).collect())) == plain_negatives([(i, list(map(float, v)), lab) for i, v, lab in rows])
+
+
+def test_ids_found_twice_with_a_score_count_once(spark, monkeypatch):
+    """Also if their vectors differ and were compared in different cells."""
+    monkeypatch.setattr(hn, "ROWS_PER_CELL", 1)
+    rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), *((2, [0.5, i / 8], 2) for i in range(8)), (3, [0.5, 0.0], 2), (4, [0.75, 0.0], 3)]
+    found = hn.hard_negatives(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), F.col("vec_id") % 10 == 0)
+    assert sorted((r.rank, r.negative_id, r.negative_score) for r in found.collect()) == [(1, 4, 49152), (2, 2, 32768), (3, 3, 32768)]
